@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import SERIES_KEYS
 from shelfcast.functions.expressions import half_even_div, thousands
+from shelfcast.operators.forecast_feed import CURRENT_FORECAST_SQL
 from shelfcast.sources.sales import with_loaded
 
 DEFAULT_STORE = "S0000001"
@@ -99,7 +100,7 @@ def kpi_labels(sales: DataFrame, accuracy: DataFrame) -> DataFrame:
     p = _kpi_parts(sales, accuracy)
     revenue_lakh = F.bround(F.col("total_revenue") / F.lit(100000), 1)
     mae_tenths = half_even_div("_pct_tenths", "_pct_n")
-    mae_text = F.format_string("%.1f%%", (mae_tenths.cast("decimal(20,0)") / 10).cast("decimal(20,1)"))
+    mae_text = F.concat((mae_tenths.cast("decimal(20,0)") / 10).cast("decimal(20,1)").cast("string"), F.lit("%"))
     return p.select(
         F.concat(F.lit("₹"), revenue_lakh.cast("decimal(38,1)").cast("string"), F.lit("L")).alias("revenue_label"),
         thousands(F.bround("total_units", 0)).alias("units_label"),
@@ -228,3 +229,59 @@ SERIES_ACTUALS_BODY = """
 """
 SERIES_ACTUALS_SQL = with_loaded(SERIES_ACTUALS_BODY + "SELECT * FROM actuals")
 RECENT_HISTORY_SQL = with_loaded(SERIES_ACTUALS_BODY + "SELECT * FROM actuals ORDER BY sale_date DESC LIMIT 60")
+
+# Bodies over a recommendations relation named ``recs``.
+REORDER_PRIORITY_BODY = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY recommended_reorder_qty DESC, store_id, product_id) AS INT) AS position, *
+FROM recs
+"""
+
+FIRST_RECOMMENDATIONS_BODY = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY store_id, product_id) AS INT) AS position, *
+FROM (SELECT * FROM recs ORDER BY store_id, product_id LIMIT 8)
+"""
+
+# Bodies over an accuracy relation named ``accuracy``.
+ACCURACY_RANKING_BODY = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY mae_pct ASC NULLS LAST, store_id, product_id) AS INT) AS position,
+       store_id, product_id, mae, avg_daily_units, mae_pct
+FROM accuracy
+"""
+
+KPI_PARTS_BODY = """
+, kpi AS (
+  SELECT CAST(SUM(revenue_inr) AS DECIMAL(24,2)) AS total_revenue,
+         CAST(SUM(units_sold) AS DECIMAL(20,2)) AS total_units,
+         COUNT(*) FILTER (WHERE stockout_flag) AS stockout_rows,
+         (SELECT SUM(CAST(round(mae_pct * 10) AS HUGEINT)) FROM accuracy) AS pct_tenths,
+         (SELECT COUNT(mae_pct) FROM accuracy) AS pct_n
+  FROM loaded
+)
+"""
+
+KPI_SUMMARY_BODY = KPI_PARTS_BODY + """
+SELECT total_revenue, total_units,
+       CASE WHEN pct_n > 0 THEN CAST(pct_tenths AS DOUBLE) / (pct_n * 10) END AS avg_mae_pct,
+       stockout_rows
+FROM kpi
+"""
+
+KPI_LABELS_BODY = KPI_PARTS_BODY + """
+SELECT '₹' || CAST(round_even(total_revenue * 0.00001, 1) AS VARCHAR) || 'L' AS revenue_label,
+       format('{:,}', CAST(round_even(total_units, 0) AS HUGEINT)) AS units_label,
+       CASE WHEN pct_n > 0 THEN format('{:.1f}%', CAST(
+         (floor(pct_tenths / pct_n) + CASE WHEN 2 * (pct_tenths - floor(pct_tenths / pct_n) * pct_n) > pct_n THEN 1
+          WHEN 2 * (pct_tenths - floor(pct_tenths / pct_n) * pct_n) = pct_n AND floor(pct_tenths / pct_n) % 2 = 1
+          THEN 1 ELSE 0 END) AS DOUBLE) / 10) END AS mae_label,
+       format('{:,}', stockout_rows) AS stockout_label
+FROM kpi
+"""
+
+ACTUAL_VS_FORECAST_SQL = with_loaded(SERIES_ACTUALS_BODY + """
+, fc AS ({current})
+SELECT * FROM (SELECT sale_date AS day, CAST(units AS DOUBLE) AS units, 'Actual' AS type
+               FROM actuals ORDER BY sale_date DESC LIMIT 60)
+UNION ALL
+SELECT forecast_date AS day, forecast_units AS units, 'Forecast' AS type
+FROM fc WHERE store_id = 'S0000001' AND product_id = 'P100007'
+""".replace("{current}", CURRENT_FORECAST_SQL))

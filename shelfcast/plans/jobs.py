@@ -278,3 +278,62 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_directory_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.store_directory_current(read_store_directory(spark, _path(data_dir, "store_directory")))
+
+
+# DuckDB statements of what each job returns, over the tables registered under
+# their names (sales_raw, forecast_feed, store_directory, product_catalog).
+SALES_LOAD_SQL = sales_src.SALES_LOAD_SQL
+SALES_VALIDATION_REPORT_SQL = sales_src.SALES_VALIDATION_REPORT_SQL
+DAILY_DEMAND_SQL = demand.DAILY_DEMAND_SQL
+WEEKLY_DEMAND_SQL = demand.WEEKLY_DEMAND_SQL
+CATEGORY_WEEKLY_DEMAND_SQL = demand.CATEGORY_WEEKLY_DEMAND_SQL
+RECENT_SALES_SQL = demand.RECENT_SALES_SQL
+PRODUCT_VELOCITY_SQL = demand.PRODUCT_VELOCITY_SQL
+TRAILING_AVERAGE_SQL = demand.TRAILING_AVERAGE_SQL
+DEMAND_ANOMALIES_SQL = demand.DEMAND_ANOMALIES_SQL
+CALENDAR_GRID_SQL = demand.CALENDAR_GRID_SQL
+FEATURE_TABLE_SQL = features.FEATURE_TABLE_SQL
+LAG_FEATURES_SQL = features.LAG_FEATURES_SQL
+ROLLING_FEATURES_SQL = features.ROLLING_FEATURES_SQL
+COMPLETE_ROWS_SQL = features.COMPLETE_ROWS_SQL
+MIN_HISTORY_SQL = features.MIN_HISTORY_SQL
+HOLDOUT_SPLIT_SQL = features.HOLDOUT_SPLIT_SQL
+SERIES_ATTRIBUTES_SQL = features.SERIES_ATTRIBUTES_SQL
+SERIES_ELIGIBILITY_SQL = features.SERIES_ELIGIBILITY_SQL
+NEXT_STEP_FEATURES_SQL = features.NEXT_STEP_FEATURES_SQL
+BASELINE_RECURSIVE_FORECAST_SQL = features.BASELINE_RECURSIVE_FORECAST_SQL
+FORECAST_ACCURACY_SQL = accuracy.FORECAST_ACCURACY_SQL
+FORECAST_FEED_MERGE_SQL = forecast_feed.FORECAST_FEED_MERGE_SQL
+FORECAST_BACKTEST_SQL = forecast_feed.FORECAST_BACKTEST_SQL
+DATASET_PROFILE_SQL = reports.DATASET_PROFILE_SQL
+CATEGORY_REVENUE_SQL = reports.CATEGORY_REVENUE_SQL
+STORE_OPTIONS_SQL = reports.STORE_OPTIONS_SQL
+STORE_PRODUCT_OPTIONS_SQL = reports.STORE_PRODUCT_OPTIONS_SQL
+STORE_PRODUCTS_SQL = reports.STORE_PRODUCTS_SQL
+PRODUCT_LOOKUP_SQL = reports.PRODUCT_LOOKUP_SQL
+SERIES_FILTER_SQL = reports.SERIES_FILTER_SQL
+SERIES_ACTUALS_SQL = reports.SERIES_ACTUALS_SQL
+RECENT_HISTORY_SQL = reports.RECENT_HISTORY_SQL
+ACTUAL_VS_FORECAST_SQL = reports.ACTUAL_VS_FORECAST_SQL
+REVENUE_CHECK_SQL = quality.REVENUE_CHECK_SQL
+DUPLICATE_ROW_REPORT_SQL = quality.DUPLICATE_ROW_REPORT_SQL
+NAME_CONFLICTS_SQL = quality.NAME_CONFLICTS_SQL
+UNKNOWN_PRODUCTS_SQL = quality.UNKNOWN_PRODUCTS_SQL
+ARRIVAL_LAG_PROFILE_SQL = quality.ARRIVAL_LAG_PROFILE_SQL
+STORE_DIRECTORY_CURRENT_SQL = quality.STORE_DIRECTORY_CURRENT_SQL
+
+_CURRENT = forecast_feed.CURRENT_FORECAST_SQL
+REORDER_RECOMMENDATIONS_SQL = replenishment.over_current_forecast(replenishment.RECOMMENDATIONS_SELECT_SQL, _CURRENT)
+LEAD_TIME_DEMAND_SQL = replenishment.over_current_forecast(replenishment.LEAD_TIME_DEMAND_BODY, _CURRENT)
+SAFETY_STOCK_SQL = replenishment.over_current_forecast(replenishment.SAFETY_STOCK_BODY, _CURRENT)
+PEAK_DEMAND_SQL = replenishment.over_current_forecast(replenishment.PEAK_DEMAND_BODY, _CURRENT)
+REORDER_DEADLINE_SQL = replenishment.over_current_forecast(replenishment.REORDER_DEADLINE_BODY, _CURRENT)
+_RECS = replenishment.over_current_forecast(
+    ", recs AS (" + replenishment.RECOMMENDATIONS_SELECT_SQL + ")", _CURRENT
+)
+REORDER_PRIORITY_SQL = _RECS + reports.REORDER_PRIORITY_BODY
+FIRST_RECOMMENDATIONS_SQL = _RECS + reports.FIRST_RECOMMENDATIONS_BODY
+_ACCURACY = sales_src.with_loaded(accuracy.FORECAST_ACCURACY_BODY)
+ACCURACY_RANKING_SQL = _ACCURACY + reports.ACCURACY_RANKING_BODY
+KPI_SUMMARY_SQL = _ACCURACY + reports.KPI_SUMMARY_BODY
+KPI_LABELS_SQL = _ACCURACY + reports.KPI_LABELS_BODY
