@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import SERIES_KEYS
 from shelfcast.operators import accuracy, demand, features, forecast_feed, modeling, quality, replenishment, reports
-from shelfcast.session import shuffle_partitions
+from shelfcast.plans import forecast_run, views
+from shelfcast.session import new_run_dir, shuffle_partitions, warehouse_dir
+from shelfcast.sources import files, jdbc
 from shelfcast.sources import sales as sales_src
 from shelfcast.sources.master import read_product_catalog, read_store_directory
 
@@ -249,6 +251,45 @@ def accuracy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.accuracy_ranking(forecast_accuracy(spark, data_dir))
 
 
+# Loads, sinks and published tables ------------------------------------------
+
+def sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh of the typed sales table from the feed; returns the table."""
+    result = sales_src.load_sales(spark, raw_sales(spark, data_dir), warehouse_dir(spark))
+    return spark.table(result.table)
+
+
+def demand_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sales table, publish the four demand views, and count their rows."""
+    sales_load(spark, data_dir)
+    views.publish_demand_views(spark)
+    return views.view_row_counts(spark)
+
+
+def demand_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole forecasting run; returns the forecast table it wrote."""
+    tables = forecast_run.run_demand_forecast(spark, series_partitioned_daily(spark, data_dir))
+    return spark.table(tables.forecast)
+
+
+def sales_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export loaded sales as chronological headed CSV; returns the data read back."""
+    target = new_run_dir(spark, "sales_csv_export")
+    files.csv_sink(loaded_sales(spark, data_dir), target, ["sale_date", "store_id", "product_id"])
+    return files.csv_scan(spark, target, sales_src.SALES_SCHEMA)
+
+
+# An in-memory database inside the driver's JVM: only that process sees it.
+EMBEDDED_JDBC_URL = "jdbc:derby:memory:shelfcast;create=true"
+
+
+def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str = EMBEDDED_JDBC_URL) -> DataFrame:
+    """Copy daily demand into a database table and read the whole table back with a query."""
+    daily = daily_demand(spark, data_dir)
+    jdbc.jdbc_write(daily, url, "daily_demand")
+    return jdbc.jdbc_read(spark, url, "SELECT * FROM daily_demand", daily.schema)
+
+
 # Data quality -------------------------------------------------------------------
 
 def sales_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,6 +324,8 @@ def store_directory_current(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statements of what each job returns, over the tables registered under
 # their names (sales_raw, forecast_feed, store_directory, product_catalog).
 SALES_LOAD_SQL = sales_src.SALES_LOAD_SQL
+SALES_CSV_EXPORT_SQL = sales_src.SALES_LOAD_SQL
+JDBC_ROUNDTRIP_SQL = demand.DAILY_DEMAND_SQL
 SALES_VALIDATION_REPORT_SQL = sales_src.SALES_VALIDATION_REPORT_SQL
 DAILY_DEMAND_SQL = demand.DAILY_DEMAND_SQL
 WEEKLY_DEMAND_SQL = demand.WEEKLY_DEMAND_SQL
@@ -337,3 +380,12 @@ _ACCURACY = sales_src.with_loaded(accuracy.FORECAST_ACCURACY_BODY)
 ACCURACY_RANKING_SQL = _ACCURACY + reports.ACCURACY_RANKING_BODY
 KPI_SUMMARY_SQL = _ACCURACY + reports.KPI_SUMMARY_BODY
 KPI_LABELS_SQL = _ACCURACY + reports.KPI_LABELS_BODY
+DEMAND_VIEWS_PUBLISH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS view_name, COUNT(*) AS row_count FROM ({sql})"
+    for name, sql in [
+        ("vw_daily_demand", DAILY_DEMAND_SQL),
+        ("vw_weekly_demand", WEEKLY_DEMAND_SQL),
+        ("vw_product_velocity_30d", PRODUCT_VELOCITY_SQL),
+        ("vw_demand_anomalies", DEMAND_ANOMALIES_SQL),
+    ]
+)

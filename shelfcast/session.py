@@ -53,3 +53,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, never less than its parallelism."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def warehouse_dir(spark: SparkSession) -> str:
+    """Stable folder of the sales namespace's tables, so that reruns replace them."""
+    return f"{shared_dir(spark)}/shelfcast/warehouse"

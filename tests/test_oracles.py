@@ -12,7 +12,7 @@ from shelfcast.plans import jobs
 from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
 ORACLES = {
-    "sales_load": (jobs.loaded_sales, jobs.SALES_LOAD_SQL),
+    "sales_load": (jobs.sales_load, jobs.SALES_LOAD_SQL),
     "sales_validation_report": (jobs.sales_validation_report, jobs.SALES_VALIDATION_REPORT_SQL),
     "daily_demand": (jobs.daily_demand, jobs.DAILY_DEMAND_SQL),
     "weekly_demand": (jobs.weekly_demand, jobs.WEEKLY_DEMAND_SQL),
@@ -61,6 +61,9 @@ ORACLES = {
     "accuracy_ranking": (jobs.accuracy_ranking, jobs.ACCURACY_RANKING_SQL),
     "kpi_summary": (jobs.kpi_summary, jobs.KPI_SUMMARY_SQL),
     "kpi_labels": (jobs.kpi_labels, jobs.KPI_LABELS_SQL),
+    "sales_csv_export": (jobs.sales_csv_export, jobs.SALES_CSV_EXPORT_SQL),
+    "jdbc_roundtrip": (jobs.jdbc_roundtrip, jobs.JDBC_ROUNDTRIP_SQL),
+    "demand_views_publish": (jobs.demand_views_publish, jobs.DEMAND_VIEWS_PUBLISH_SQL),
 }
 
 
