@@ -7,4 +7,4 @@ forecasts into reorder recommendations and dashboard reports. Every operator is
 a ``DataFrame -> DataFrame`` function that composes with ``DataFrame.transform``.
 """
 
-SERIES_KEYS = ("store_id", "product_id")
+SERIES_KEYS = ["store_id", "product_id"]

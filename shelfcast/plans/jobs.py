@@ -15,7 +15,7 @@ from shelfcast import SERIES_KEYS
 from shelfcast.operators import accuracy, demand, features, forecast_feed, modeling, quality, replenishment, reports
 from shelfcast.plans import forecast_run, views
 from shelfcast.session import new_run_dir, shuffle_partitions, warehouse_dir
-from shelfcast.sources import files, jdbc
+from shelfcast.sources import files, jdbc, merge
 from shelfcast.sources import sales as sales_src
 from shelfcast.sources.master import read_product_catalog, read_store_directory
 
@@ -279,6 +279,13 @@ def sales_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.csv_scan(spark, target, sales_src.SALES_SCHEMA)
 
 
+def sales_incremental_upsert(spark: SparkSession, data_dir: str, period: str = "quarter") -> DataFrame:
+    """Merge the feed load by load (one load per ``period`` of loaded_at) into a new sales table."""
+    table = merge.MergedSalesTable(spark, new_run_dir(spark, "sales_incremental_upsert"))
+    merge.merge_loads(table, raw_sales(spark, data_dir), period)
+    return table.read()
+
+
 # An in-memory database inside the driver's JVM: only that process sees it.
 EMBEDDED_JDBC_URL = "jdbc:derby:memory:shelfcast;create=true"
 
@@ -326,6 +333,12 @@ def store_directory_current(spark: SparkSession, data_dir: str) -> DataFrame:
 SALES_LOAD_SQL = sales_src.SALES_LOAD_SQL
 SALES_CSV_EXPORT_SQL = sales_src.SALES_LOAD_SQL
 JDBC_ROUNDTRIP_SQL = demand.DAILY_DEMAND_SQL
+SALES_INCREMENTAL_UPSERT_SQL = sales_src.with_loaded("""
+SELECT DISTINCT * FROM (
+  SELECT * FROM loaded
+  QUALIFY loaded_at = MAX(loaded_at) OVER (PARTITION BY sale_date, store_id, product_id)
+)
+""")
 SALES_VALIDATION_REPORT_SQL = sales_src.SALES_VALIDATION_REPORT_SQL
 DAILY_DEMAND_SQL = demand.DAILY_DEMAND_SQL
 WEEKLY_DEMAND_SQL = demand.WEEKLY_DEMAND_SQL

@@ -64,6 +64,7 @@ ORACLES = {
     "sales_csv_export": (jobs.sales_csv_export, jobs.SALES_CSV_EXPORT_SQL),
     "jdbc_roundtrip": (jobs.jdbc_roundtrip, jobs.JDBC_ROUNDTRIP_SQL),
     "demand_views_publish": (jobs.demand_views_publish, jobs.DEMAND_VIEWS_PUBLISH_SQL),
+    "sales_incremental_upsert": (jobs.sales_incremental_upsert, jobs.SALES_INCREMENTAL_UPSERT_SQL),
 }
 
 
