@@ -61,6 +61,19 @@ def test_batched_fit_equals_separate_fits_and_ignores_row_order():
         assert np.allclose(alone.predict(xs[i]), many.predict(xs[i], np.full(80, i)), atol=1e-9)
 
 
+def test_histogram_and_sorted_split_search_agree():
+    rng = np.random.default_rng(6)
+    n = 400
+    x = np.column_stack([rng.integers(0, 7, n), rng.integers(0, 2, n), rng.integers(0, 40, n)]).astype(float)
+    y = 5 * (x[:, 0] >= 5) + 0.3 * x[:, 2] + rng.normal(0, 1, n)
+    seg = np.repeat(np.arange(4), n // 4)
+    small = boosting.fit_many(x, y, seg, 4, n_trees=40)
+    # Shifting by a quarter leaves the same splits but forces the sorted-scan route.
+    shifted = boosting.fit_many(x + 0.25, y, seg, 4, n_trees=40)
+    assert np.allclose(small.predict(x, seg), shifted.predict(x + 0.25, seg), atol=1e-9)
+    assert np.array_equal(small.feature, shifted.feature)
+
+
 def test_model_beats_lag_7_on_seasonal_series(spark):
     rng = np.random.default_rng(4)
     values = _seasonal(400, rng)
