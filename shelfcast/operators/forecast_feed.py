@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast import SERIES_KEYS
-from shelfcast.functions.expressions import utc_date
+from shelfcast.functions.expressions import utc_date, week_start
 from shelfcast.sources.sales import with_loaded
 
 FORECAST_FEED_SCHEMA = T.StructType(
@@ -50,12 +50,13 @@ def current_forecast(feed: DataFrame) -> DataFrame:
     return winners.drop("_latest").dropDuplicates([*SERIES_KEYS, "forecast_date"]).select(*FEED_COLUMNS)
 
 
-def forecast_backtest(feed: DataFrame, sales: DataFrame) -> DataFrame:
-    """Accuracy of every published forecast row by days ahead against actual demand.
+def forecast_vs_actual(feed: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every published forecast row that has units, next to the demand that followed.
 
-    ``step`` is the forecast date minus the UTC issue date, plus 1. A row is
-    compared when it has units and its store, product and day has a non-NULL
-    actual (the sum of loaded units). Errors are summed exactly in decimals.
+    Repeated copies of a run's row count once. A row is kept when its store,
+    product and day has a non-NULL actual (the sum of loaded units). The join
+    is on store, product and day, so one busy store or product still spreads
+    over many tasks.
     """
     runs = feed.dropDuplicates(["run_id", *SERIES_KEYS, "forecast_date"]).where(F.col("forecast_units").isNotNull())
     actual = (
@@ -63,7 +64,16 @@ def forecast_backtest(feed: DataFrame, sales: DataFrame) -> DataFrame:
         .agg(F.sum("units_sold").alias("actual"))
         .where(F.col("actual").isNotNull())
     )
-    j = runs.join(actual, [*SERIES_KEYS, "forecast_date"])
+    return runs.join(actual, [*SERIES_KEYS, "forecast_date"])
+
+
+def forecast_backtest(feed: DataFrame, sales: DataFrame) -> DataFrame:
+    """Accuracy of every published forecast row by days ahead against actual demand.
+
+    ``step`` is the forecast date minus the UTC issue date, plus 1. Errors are
+    summed exactly in decimals.
+    """
+    j = forecast_vs_actual(feed, sales)
     step = (F.datediff("forecast_date", utc_date("issued_at")) + 1).cast("int")
     err = F.abs(F.col("forecast_units").cast("decimal(24,6)") - F.col("actual"))
     agg = j.groupBy(step.alias("step")).agg(
@@ -79,6 +89,31 @@ def forecast_backtest(feed: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def weekly_forecast_bias(feed: DataFrame, sales: DataFrame) -> DataFrame:
+    """Mean signed error (forecast minus actual) of published forecasts per category and week.
+
+    Weeks start on Monday and are those of the forecast date; the category is
+    the forecast row's own (NULL is its own group). A positive ``bias`` means
+    the forecasts ran above demand. Sums are exact decimals; ``bias_pct`` is
+    ``100 * bias / max(mean_actual, 1e-6)``.
+    """
+    j = forecast_vs_actual(feed, sales)
+    forecast = F.col("forecast_units").cast("decimal(24,6)")
+    agg = j.groupBy("category", week_start("forecast_date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(forecast).alias("_fc"),
+        F.sum("actual").alias("_act"),
+        F.sum(forecast - F.col("actual")).alias("_err"),
+    )
+    per_row = [F.col(c).cast("double") / F.col("rows") for c in ("_fc", "_act", "_err")]
+    mean_forecast, mean_actual, bias = per_row
+    return agg.select(
+        "category", "week_start", "rows",
+        mean_forecast.alias("mean_forecast"), mean_actual.alias("mean_actual"), bias.alias("bias"),
+        (100 * bias / F.greatest(mean_actual, F.lit(1e-6))).alias("bias_pct"),
+    )
+
+
 CURRENT_FORECAST_SQL = """
 SELECT DISTINCT run_id, issued_at, store_id, product_id, product_name, category, forecast_date, forecast_units
 FROM forecast_feed
@@ -107,3 +142,26 @@ SELECT step, COUNT(*) AS rows,
        100 * (CAST(SUM(err) AS DOUBLE) / COUNT(*)) / greatest(CAST(SUM(actual) AS DOUBLE) / COUNT(*), 1e-6) AS mae_pct
 FROM j GROUP BY step
 """)
+
+WEEKLY_FORECAST_BIAS_SQL = with_loaded("""
+, runs AS (
+  SELECT DISTINCT run_id, issued_at, store_id, product_id, category, forecast_date, forecast_units
+  FROM forecast_feed WHERE forecast_units IS NOT NULL
+)
+, actual AS (
+  SELECT store_id, product_id, sale_date AS forecast_date, SUM(units_sold) AS actual
+  FROM loaded GROUP BY ALL HAVING SUM(units_sold) IS NOT NULL
+)
+, j AS (
+  SELECT category, CAST(date_trunc('week', forecast_date) AS DATE) AS week_start,
+         CAST(forecast_units AS DECIMAL(24,6)) AS fc, actual
+  FROM runs JOIN actual USING (store_id, product_id, forecast_date)
+)
+SELECT category, week_start, COUNT(*) AS rows,
+       CAST(SUM(fc) AS DOUBLE) / COUNT(*) AS mean_forecast,
+       CAST(SUM(actual) AS DOUBLE) / COUNT(*) AS mean_actual,
+       CAST(SUM(fc - actual) AS DOUBLE) / COUNT(*) AS bias,
+       100 * (CAST(SUM(fc - actual) AS DOUBLE) / COUNT(*))
+           / greatest(CAST(SUM(actual) AS DOUBLE) / COUNT(*), 1e-6) AS bias_pct
+FROM j GROUP BY category, week_start
+""")

@@ -70,17 +70,21 @@ def category_revenue(sales: DataFrame) -> DataFrame:
 
 
 def _kpi_parts(sales: DataFrame, accuracy: DataFrame) -> DataFrame:
+    # One scalar subquery carries both accuracy figures, so the accuracy plan runs once.
     acc = accuracy.agg(
-        F.sum(F.round(F.col("mae_pct") * 10).cast("long")).alias("_pct_tenths"),
-        F.count("mae_pct").alias("_pct_n"),
-    )
+        F.struct(
+            F.sum(F.round(F.col("mae_pct") * 10).cast("long")).alias("tenths"),
+            F.count("mae_pct").alias("n"),
+        )
+    ).scalar()
     base = sales.agg(
         F.sum("revenue_inr").alias("total_revenue"),
         F.sum("units_sold").alias("total_units"),
         F.count(F.when(F.col("stockout_flag"), 1)).alias("stockout_rows"),
     )
-    return base.withColumn("_pct_tenths", acc.select("_pct_tenths").scalar()).withColumn(
-        "_pct_n", acc.select("_pct_n").scalar()
+    return base.withColumn("_acc", acc).select(
+        "total_revenue", "total_units", "stockout_rows",
+        F.col("_acc.tenths").alias("_pct_tenths"), F.col("_acc.n").alias("_pct_n"),
     )
 
 

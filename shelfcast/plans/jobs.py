@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import SERIES_KEYS
-from shelfcast.operators import accuracy, demand, features, forecast_feed, modeling, quality, replenishment, reports
+from shelfcast.operators import (
+    accuracy, demand, features, forecast_feed, modeling, promotions, quality, replenishment, reports, store_history,
+)
 from shelfcast.plans import forecast_run, views
 from shelfcast.session import new_run_dir, shuffle_partitions, warehouse_dir
 from shelfcast.sources import files, jdbc, merge
@@ -328,6 +330,24 @@ def store_directory_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.store_directory_current(read_store_directory(spark, _path(data_dir, "store_directory")))
 
 
+# Demand attribution ---------------------------------------------------------------
+
+def store_directory_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-day sales with the store directory version valid on each day."""
+    directory = read_store_directory(spark, _path(data_dir, "store_directory"))
+    return store_history.store_directory_as_of(loaded_sales(spark, data_dir), directory)
+
+
+def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotion-day units against each series' non-promotion baseline, per category."""
+    return promotions.promotion_uplift(series_partitioned_daily(spark, data_dir))
+
+
+def weekly_forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean signed error of published forecasts per category and week."""
+    return forecast_feed.weekly_forecast_bias(_feed(spark, data_dir), loaded_sales(spark, data_dir))
+
+
 # DuckDB statements of what each job returns, over the tables registered under
 # their names (sales_raw, forecast_feed, store_directory, product_catalog).
 SALES_LOAD_SQL = sales_src.SALES_LOAD_SQL
@@ -377,6 +397,9 @@ NAME_CONFLICTS_SQL = quality.NAME_CONFLICTS_SQL
 UNKNOWN_PRODUCTS_SQL = quality.UNKNOWN_PRODUCTS_SQL
 ARRIVAL_LAG_PROFILE_SQL = quality.ARRIVAL_LAG_PROFILE_SQL
 STORE_DIRECTORY_CURRENT_SQL = quality.STORE_DIRECTORY_CURRENT_SQL
+STORE_DIRECTORY_AS_OF_SQL = sales_src.with_loaded(store_history.STORE_DIRECTORY_AS_OF_BODY)
+PROMOTION_UPLIFT_SQL = promotions.PROMOTION_UPLIFT_SQL
+WEEKLY_FORECAST_BIAS_SQL = forecast_feed.WEEKLY_FORECAST_BIAS_SQL
 
 _CURRENT = forecast_feed.CURRENT_FORECAST_SQL
 REORDER_RECOMMENDATIONS_SQL = replenishment.over_current_forecast(replenishment.RECOMMENDATIONS_SELECT_SQL, _CURRENT)

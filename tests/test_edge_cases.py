@@ -180,3 +180,55 @@ def test_current_forecast_latest_run_replaces_whole_series(spark):
     got = current_forecast(forecast_frame(spark, rows)).collect()
     assert sorted(r.forecast_date for r in got) == [D("2025-01-13"), D("2025-01-14"), D("2025-01-15")]
     assert {r.run_id for r in got} == {2}
+
+
+def test_store_version_applies_from_its_first_day(spark):
+    from shelfcast.operators import store_history
+    from shelfcast.sources.master import STORE_DIRECTORY_SCHEMA
+
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    version = ("S1", D("2024-01-01"), "One", "North", "Town", "Super", D("2020-01-01"), None, at)
+    moved = ("S1", D("2024-03-01"), "One", "South", "Town", "Super", D("2020-01-01"), None, at)
+    directory = spark.createDataFrame([version, version, moved], STORE_DIRECTORY_SCHEMA)
+    rows = [raw_row(day, 1, store=store) for day, store in
+            [("2023-12-31", "S1"), ("2024-01-01", "S1"), ("2024-02-29", "S1"), ("2024-03-01", "S1"),
+             ("2024-03-01", "S1"), ("2024-03-05", "S2"), ("2024-03-05", "S1 ")]]
+    got = store_history.store_directory_as_of(sales_frame(spark, rows), directory).collect()
+    regions = {(r.store_id, str(r.sale_date)): (r.region, r.sales_rows) for r in got}
+    assert regions == {
+        ("S1", "2023-12-31"): (None, 1),
+        ("S1", "2024-01-01"): ("North", 1),
+        ("S1", "2024-02-29"): ("North", 1),
+        ("S1", "2024-03-01"): ("South", 2),
+        ("S2", "2024-03-05"): (None, 1),
+        ("S1 ", "2024-03-05"): (None, 1),
+    }
+
+
+def test_promotion_uplift_compares_each_series_with_its_own_baseline(spark):
+    from shelfcast.operators import promotions
+
+    rows = (series("2025-01-01", [10, 10], product="P1") + [raw_row("2025-01-03", 15, product="P1", promo=1)]
+            + series("2025-01-01", [100, 100], product="P2") + [raw_row("2025-01-03", 150, product="P2", promo=1)]
+            # Only promotion days: no baseline, so not counted.
+            + [raw_row("2025-01-01", 40, product="P3", promo=1)])
+    got = promotions.promotion_uplift(demand.daily_demand(sales_frame(spark, rows))).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.category, r.promo_days, r.mean_promo_units, r.mean_baseline_units) == ("Dairy", 2, 82.5, 55.0)
+    assert abs(r.uplift_pct - 50.0) < 1e-9
+
+
+def test_weekly_forecast_bias_is_signed(spark):
+    from shelfcast.operators import forecast_feed
+
+    at = dt.datetime(2025, 3, 2, tzinfo=dt.timezone.utc)
+    feed = forecast_frame(spark, [
+        (1, at, "S0000001", "P100001", "Curd", "Dairy", D("2025-03-03"), 12.0),
+        (1, at, "S0000001", "P100001", "Curd", "Dairy", D("2025-03-03"), 12.0),
+        (1, at, "S0000001", "P100001", "Curd", "Dairy", D("2025-03-04"), 6.0),
+        (1, at, "S0000001", "P100001", "Curd", "Dairy", D("2025-03-05"), 50.0),
+    ])
+    sales = sales_frame(spark, [raw_row("2025-03-03", 10), raw_row("2025-03-04", 10)])
+    got = forecast_feed.weekly_forecast_bias(feed, sales).collect()
+    assert [(r.week_start, r.rows, r.bias, r.mean_actual) for r in got] == [(D("2025-03-03"), 2, -1.0, 10.0)]

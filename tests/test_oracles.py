@@ -65,6 +65,9 @@ ORACLES = {
     "jdbc_roundtrip": (jobs.jdbc_roundtrip, jobs.JDBC_ROUNDTRIP_SQL),
     "demand_views_publish": (jobs.demand_views_publish, jobs.DEMAND_VIEWS_PUBLISH_SQL),
     "sales_incremental_upsert": (jobs.sales_incremental_upsert, jobs.SALES_INCREMENTAL_UPSERT_SQL),
+    "store_directory_as_of": (jobs.store_directory_as_of, jobs.STORE_DIRECTORY_AS_OF_SQL),
+    "promotion_uplift": (jobs.promotion_uplift, jobs.PROMOTION_UPLIFT_SQL),
+    "weekly_forecast_bias": (jobs.weekly_forecast_bias, jobs.WEEKLY_FORECAST_BIAS_SQL),
 }
 
 
