@@ -43,14 +43,21 @@ def store_days(sales: DataFrame) -> DataFrame:
     )
 
 
-def as_of_versions(days: DataFrame, versions: DataFrame, day_col: str = "sale_date") -> DataFrame:
-    """Attach to each row of ``days`` the store version valid on its ``day_col``.
+DAY_ATTRIBUTES = ["valid_from", "store_name", "region", "city", "store_format"]
+
+
+def as_of_versions(
+    days: DataFrame, versions: DataFrame, day_col: str = "sale_date", attrs: list[str] | None = None
+) -> DataFrame:
+    """Attach to each row of ``days`` the ``attrs`` of the store version valid on its ``day_col``.
 
     A version applies from its ``valid_from`` day on, so a version starting on
     the sale day itself applies to it. Days before a store's first version, or
-    of stores the directory does not know, get NULL attributes.
+    of stores the directory does not know, get NULL attributes. ``days`` should
+    hold few rows per store and day (store-days, not sale rows): each store's
+    rows share one window.
     """
-    attrs = ["valid_from", "store_name", "region", "city", "store_format"]
+    attrs = attrs or DAY_ATTRIBUTES
     version_struct = F.struct(*[F.col(c) for c in attrs])
     marks = versions.select(
         "store_id", F.col("valid_from").alias("_day"), F.lit(0).alias("_kind"), version_struct.alias("_version")

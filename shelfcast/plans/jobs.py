@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import SERIES_KEYS
 from shelfcast.operators import (
-    accuracy, demand, features, forecast_feed, modeling, promotions, quality, replenishment, reports, store_history,
+    accuracy, demand, features, forecast_feed, lifecycle, modeling, promotions, quality, replenishment, reports, store_history,
 )
 from shelfcast.plans import forecast_run, views
 from shelfcast.session import new_run_dir, shuffle_partitions, warehouse_dir
@@ -348,6 +348,13 @@ def weekly_forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_feed.weekly_forecast_bias(_feed(spark, data_dir), loaded_sales(spark, data_dir))
 
 
+def series_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar-grid days of every series, marked sold, store closed, not listed or no sales."""
+    directory = read_store_directory(spark, _path(data_dir, "store_directory"))
+    catalog = read_product_catalog(spark, _path(data_dir, "product_catalog"))
+    return lifecycle.series_lifecycle(series_partitioned_daily(spark, data_dir), directory, catalog)
+
+
 # DuckDB statements of what each job returns, over the tables registered under
 # their names (sales_raw, forecast_feed, store_directory, product_catalog).
 SALES_LOAD_SQL = sales_src.SALES_LOAD_SQL
@@ -400,6 +407,7 @@ STORE_DIRECTORY_CURRENT_SQL = quality.STORE_DIRECTORY_CURRENT_SQL
 STORE_DIRECTORY_AS_OF_SQL = sales_src.with_loaded(store_history.STORE_DIRECTORY_AS_OF_BODY)
 PROMOTION_UPLIFT_SQL = promotions.PROMOTION_UPLIFT_SQL
 WEEKLY_FORECAST_BIAS_SQL = forecast_feed.WEEKLY_FORECAST_BIAS_SQL
+SERIES_LIFECYCLE_SQL = lifecycle.SERIES_LIFECYCLE_SQL
 
 _CURRENT = forecast_feed.CURRENT_FORECAST_SQL
 REORDER_RECOMMENDATIONS_SQL = replenishment.over_current_forecast(replenishment.RECOMMENDATIONS_SELECT_SQL, _CURRENT)

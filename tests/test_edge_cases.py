@@ -232,3 +232,29 @@ def test_weekly_forecast_bias_is_signed(spark):
     sales = sales_frame(spark, [raw_row("2025-03-03", 10), raw_row("2025-03-04", 10)])
     got = forecast_feed.weekly_forecast_bias(feed, sales).collect()
     assert [(r.week_start, r.rows, r.bias, r.mean_actual) for r in got] == [(D("2025-03-03"), 2, -1.0, 10.0)]
+
+
+def test_series_lifecycle_tells_closed_and_delisted_days_from_zero_sales(spark):
+    from shelfcast.operators import lifecycle
+    from shelfcast.sources.master import PRODUCT_CATALOG_SCHEMA, STORE_DIRECTORY_SCHEMA
+
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    directory = spark.createDataFrame([
+        ("S1", D("2020-01-01"), "One", "North", "Town", "Super", D("2020-01-01"), None, at),
+        # The closure is recorded as a new version; the store reopens under a later one.
+        ("S1", D("2024-01-03"), "One", "North", "Town", "Super", D("2020-01-01"), D("2024-01-03"), at),
+        ("S1", D("2024-01-05"), "One", "North", "Town", "Super", D("2024-01-05"), None, at),
+    ], STORE_DIRECTORY_SCHEMA)
+    catalog = spark.createDataFrame([
+        ("P1", "Curd", "Dairy", "each", "1", Decimal("1.00"), D("2020-01-01"), None, at),
+        ("P2", "Milk", "Dairy", "each", "1", Decimal("1.00"), D("2020-01-01"), D("2024-01-02"), at),
+    ], PRODUCT_CATALOG_SCHEMA)
+    rows = [raw_row(d, 1, store="S1", product=p) for p in ("P1", "P2", "P9") for d in ("2024-01-01", "2024-01-07")]
+    daily = demand.daily_demand(sales_frame(spark, rows))
+    got = {(r.product_id, r.sale_date.day): r.day_kind
+           for r in lifecycle.series_lifecycle(daily, directory, catalog).collect()}
+    assert got[("P1", 1)] == "sold" and got[("P1", 7)] == "sold"
+    assert [got[("P1", d)] for d in range(2, 7)] == ["no_sales", "store_closed", "store_closed", "no_sales", "no_sales"]
+    assert [got[("P2", d)] for d in range(2, 7)] == ["not_listed", "store_closed", "store_closed", "not_listed", "not_listed"]
+    # A closed store decides the day even for a product the catalog does not know.
+    assert [got[("P9", d)] for d in range(2, 7)] == ["unknown", "store_closed", "store_closed", "unknown", "unknown"]

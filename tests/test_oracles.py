@@ -68,6 +68,7 @@ ORACLES = {
     "store_directory_as_of": (jobs.store_directory_as_of, jobs.STORE_DIRECTORY_AS_OF_SQL),
     "promotion_uplift": (jobs.promotion_uplift, jobs.PROMOTION_UPLIFT_SQL),
     "weekly_forecast_bias": (jobs.weekly_forecast_bias, jobs.WEEKLY_FORECAST_BIAS_SQL),
+    "series_lifecycle": (jobs.series_lifecycle, jobs.SERIES_LIFECYCLE_SQL),
 }
 
 
