@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import SERIES_KEYS
 from shelfcast.functions.expressions import week_start
+from shelfcast.operators.ordering import with_position
 from shelfcast.sources.sales import with_loaded
 
 DAILY_KEYS = ["sale_date", "store_id", "product_id", "product_name", "category"]
@@ -85,18 +86,18 @@ def recent_sales(sales: DataFrame, days: int = 30) -> DataFrame:
 
 
 def product_velocity(sales: DataFrame, days: int = 30) -> DataFrame:
-    """Products ranked by recent units across all stores (ties share a rank).
+    """Products ranked by recent units across all stores (ties share a rank and leave a gap).
 
-    The rank runs after aggregation to products, so the single ordered window
-    sees one row per product name and category, not the sales rows.
+    The rank runs after aggregation to products, in a range-partitioned sort,
+    so no task has to hold every product.
     """
     per_product = (
         recent_sales(sales, days)
         .groupBy("product_id", "product_name", "category")
         .agg(F.sum("units_sold").alias("units_last_30d"))
     )
-    rank = F.rank().over(Window.orderBy(F.col("units_last_30d").desc_nulls_last()))
-    return per_product.withColumn("demand_rank", rank)
+    order = [F.col("units_last_30d").desc_nulls_last()]
+    return with_position(per_product, order, "demand_rank", ties=True)
 
 
 def with_trailing_window(daily: DataFrame, n: int = 14) -> DataFrame:

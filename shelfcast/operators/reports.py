@@ -2,9 +2,9 @@
 
 Each panel of the demand dashboard is a function returning a DataFrame;
 drawing it is the caller's business. Ordered reports carry an explicit
-``position`` computed by :func:`with_position`, which ranks rows in a range-
-partitioned sort instead of one global window, so no single task sees every
-row however large the report grows.
+``position`` computed by :func:`shelfcast.operators.ordering.with_position`,
+which ranks rows in a range-partitioned sort instead of one global window, so
+no single task sees every row however large the report grows.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast import SERIES_KEYS
 from shelfcast.functions.expressions import half_even_div, thousands
 from shelfcast.operators.forecast_feed import CURRENT_FORECAST_SQL
+from shelfcast.operators.ordering import with_position
 from shelfcast.sources.sales import with_loaded
 
 DEFAULT_STORE = "S0000001"
@@ -23,22 +24,6 @@ HISTORY_DAYS = 60
 FIRST_ROWS = 8
 
 
-def with_position(df: DataFrame, order: list, name: str = "position") -> DataFrame:
-    """Add the 1-based position of each row in ``order``, which must be total.
-
-    Rows are range-partitioned and sorted on ``order``; each partition numbers
-    its rows, and a per-partition count (one row per partition, broadcast)
-    turns local numbers into global positions.
-    """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
-    out = local.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_local", "_offset")
-
-
 def dataset_profile(sales: DataFrame) -> DataFrame:
     """Rows, and exact numbers of distinct stores and products as stored."""
     return sales.agg(
@@ -65,7 +50,7 @@ def dataset_profile_approx(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
 def category_revenue(sales: DataFrame) -> DataFrame:
     """Revenue per category and its share of all revenue (NULL is its own category)."""
     per = sales.groupBy("category").agg(F.sum("revenue_inr").alias("revenue"))
-    total = F.sum("revenue").over(Window.partitionBy())
+    total = per.agg(F.sum("revenue")).scalar()
     return per.withColumn("share", F.col("revenue").cast("double") / total.cast("double"))
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from helpers import forecast_frame, raw_frame, raw_row, sales_frame, series
-from shelfcast.operators import accuracy, demand, features, quality, replenishment, reports
+from shelfcast.operators import accuracy, demand, features, ordering, quality, replenishment, reports
 from shelfcast.sources.sales import rejected_sales
 
 D = dt.date.fromisoformat
@@ -166,11 +166,25 @@ def test_calendar_grid_against_brute_force(spark):
 
 def test_positions_are_consecutive_and_ordered(spark):
     df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5000).alias("k"))
-    got = reports.with_position(df, [F.col("k").desc()]).orderBy("position").collect()
+    got = ordering.with_position(df, [F.col("k").desc()]).orderBy("position").collect()
     assert [r.position for r in got] == list(range(1, 5001))
     assert [r.k for r in got] == list(range(4999, -1, -1))
 
 
+def test_ranks_with_ties_match_sql_rank_across_partitions(spark):
+    # Many ties, NULLs among them, spread over several range partitions.
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 11 == 0, None).otherwise((F.col("id") * 31) % 97).alias("k")
+    ).repartition(16)
+    order = [F.col("k").desc_nulls_last()]
+    got = sorted((r.k is None, -(r.k or 0), r.rank) for r in ordering.with_position(df, order, "rank", ties=True).collect())
+    values = sorted((k is None, -(k or 0)) for k in (r.k for r in df.collect()))
+    want = []
+    for i, v in enumerate(values):
+        want.append((*v, want[-1][2] if want and want[-1][:2] == v else i + 1))
+    assert got == want
+
+
 def test_current_forecast_latest_run_replaces_whole_series(spark):
     t1 = dt.datetime(2025, 1, 6, 6, tzinfo=dt.timezone.utc)
     t2 = dt.datetime(2025, 1, 13, 6, tzinfo=dt.timezone.utc)
