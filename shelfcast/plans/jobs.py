@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import SERIES_KEYS
 from shelfcast.operators import (
-    accuracy, demand, features, forecast_feed, lifecycle, modeling, promotions, quality, replenishment, reports, store_history,
+    accuracy, demand, features, forecast_feed, lifecycle, modeling, promotions, quality, replenishment, reports,
+    stockouts, store_history,
 )
 from shelfcast.plans import forecast_run, views
 from shelfcast.session import new_run_dir, shuffle_partitions, warehouse_dir
@@ -343,6 +344,11 @@ def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.promotion_uplift(series_partitioned_daily(spark, data_dir))
 
 
+def stockout_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: stockout days and the units they likely lost against the recent level."""
+    return stockouts.stockout_lost_sales(series_partitioned_daily(spark, data_dir))
+
+
 def weekly_forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean signed error of published forecasts per category and week."""
     return forecast_feed.weekly_forecast_bias(_feed(spark, data_dir), loaded_sales(spark, data_dir))
@@ -408,6 +414,7 @@ STORE_DIRECTORY_AS_OF_SQL = sales_src.with_loaded(store_history.STORE_DIRECTORY_
 PROMOTION_UPLIFT_SQL = promotions.PROMOTION_UPLIFT_SQL
 WEEKLY_FORECAST_BIAS_SQL = forecast_feed.WEEKLY_FORECAST_BIAS_SQL
 SERIES_LIFECYCLE_SQL = lifecycle.SERIES_LIFECYCLE_SQL
+STOCKOUT_LOST_SALES_SQL = stockouts.STOCKOUT_LOST_SALES_SQL
 
 _CURRENT = forecast_feed.CURRENT_FORECAST_SQL
 REORDER_RECOMMENDATIONS_SQL = replenishment.over_current_forecast(replenishment.RECOMMENDATIONS_SELECT_SQL, _CURRENT)

@@ -272,3 +272,19 @@ def test_series_lifecycle_tells_closed_and_delisted_days_from_zero_sales(spark):
     assert [got[("P2", d)] for d in range(2, 7)] == ["not_listed", "store_closed", "store_closed", "not_listed", "not_listed"]
     # A closed store decides the day even for a product the catalog does not know.
     assert [got[("P9", d)] for d in range(2, 7)] == ["unknown", "store_closed", "store_closed", "unknown", "unknown"]
+
+
+def test_stockout_loss_is_the_shortfall_below_recent_non_stockout_level(spark):
+    from shelfcast.operators import stockouts
+
+    rows = (series("2025-01-01", [10, 20], product="P1")
+            + [raw_row("2025-01-03", 4, product="P1", stockout=1),    # level 15: loses 11
+               raw_row("2025-01-04", 30, product="P1", stockout=1),   # level 15: loses nothing
+               raw_row("2025-01-01", 5, product="P2", stockout=1)])   # no earlier row: not rated
+    daily = demand.daily_demand(sales_frame(spark, rows))
+    got = {r.product_id: r for r in stockouts.stockout_lost_sales(daily).collect()}
+    assert set(got) == {"P1", "P2"}
+    p1, p2 = got["P1"], got["P2"]
+    assert (p1.stockout_days, p1.rated_days, p1.units_sold, p1.expected_units, p1.lost_units) == (
+        2, 2, Decimal("34.00"), 30.0, 11.0)
+    assert (p2.stockout_days, p2.rated_days, p2.units_sold, p2.lost_units) == (1, 0, None, None)

@@ -69,6 +69,7 @@ ORACLES = {
     "promotion_uplift": (jobs.promotion_uplift, jobs.PROMOTION_UPLIFT_SQL),
     "weekly_forecast_bias": (jobs.weekly_forecast_bias, jobs.WEEKLY_FORECAST_BIAS_SQL),
     "series_lifecycle": (jobs.series_lifecycle, jobs.SERIES_LIFECYCLE_SQL),
+    "stockout_lost_sales": (jobs.stockout_lost_sales, jobs.STOCKOUT_LOST_SALES_SQL),
 }
 
 
