@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.expressions import week_start
+
 VERSION_ATTRIBUTES = ["store_name", "region", "city", "store_format", "opened_on", "closed_on"]
 
 
@@ -77,6 +79,20 @@ def store_directory_as_of(sales: DataFrame, directory: DataFrame) -> DataFrame:
     return as_of_versions(store_days(sales), store_versions(directory))
 
 
+def region_weekly_demand(sales: DataFrame, directory: DataFrame) -> DataFrame:
+    """Weekly units and revenue per region, each store-day counted in the region it had that day.
+
+    Weeks start on Monday. ``stores`` counts the distinct stores that sold in
+    the region that week; days no version covers fall under a NULL region.
+    """
+    attributed = store_directory_as_of(sales, directory)
+    return attributed.groupBy("region", week_start("sale_date").alias("week_start")).agg(
+        F.count_distinct("store_id").alias("stores"),
+        F.sum("total_units").alias("units"),
+        F.sum("total_revenue").alias("revenue"),
+    )
+
+
 STORE_DIRECTORY_AS_OF_BODY = """
 , days AS (
   SELECT store_id, sale_date, COUNT(*) AS sales_rows,
@@ -89,3 +105,9 @@ SELECT d.store_id, d.sale_date, d.sales_rows, d.total_units, d.total_revenue,
        v.valid_from, v.store_name, v.region, v.city, v.store_format
 FROM days d ASOF LEFT JOIN versions v ON d.store_id = v.store_id AND d.sale_date >= v.valid_from
 """
+
+REGION_WEEKLY_DEMAND_BODY = STORE_DIRECTORY_AS_OF_BODY.replace("SELECT d.store_id,", ", attributed AS (\nSELECT d.store_id,", 1) + """)
+SELECT region, CAST(date_trunc('week', sale_date) AS DATE) AS week_start, COUNT(DISTINCT store_id) AS stores,
+       CAST(SUM(total_units) AS DECIMAL(30,2)) AS units, CAST(SUM(total_revenue) AS DECIMAL(34,2)) AS revenue
+FROM attributed GROUP BY ALL
+"""

@@ -339,6 +339,12 @@ def store_directory_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_history.store_directory_as_of(loaded_sales(spark, data_dir), directory)
 
 
+def region_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly units and revenue per region as the directory stood on each sale day."""
+    directory = read_store_directory(spark, _path(data_dir, "store_directory"))
+    return store_history.region_weekly_demand(loaded_sales(spark, data_dir), directory)
+
+
 def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotion-day units against each series' non-promotion baseline, per category."""
     return promotions.promotion_uplift(series_partitioned_daily(spark, data_dir))
@@ -415,6 +421,7 @@ PROMOTION_UPLIFT_SQL = promotions.PROMOTION_UPLIFT_SQL
 WEEKLY_FORECAST_BIAS_SQL = forecast_feed.WEEKLY_FORECAST_BIAS_SQL
 SERIES_LIFECYCLE_SQL = lifecycle.SERIES_LIFECYCLE_SQL
 STOCKOUT_LOST_SALES_SQL = stockouts.STOCKOUT_LOST_SALES_SQL
+REGION_WEEKLY_DEMAND_SQL = sales_src.with_loaded(store_history.REGION_WEEKLY_DEMAND_BODY)
 
 _CURRENT = forecast_feed.CURRENT_FORECAST_SQL
 REORDER_RECOMMENDATIONS_SQL = replenishment.over_current_forecast(replenishment.RECOMMENDATIONS_SELECT_SQL, _CURRENT)

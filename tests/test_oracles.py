@@ -70,6 +70,7 @@ ORACLES = {
     "weekly_forecast_bias": (jobs.weekly_forecast_bias, jobs.WEEKLY_FORECAST_BIAS_SQL),
     "series_lifecycle": (jobs.series_lifecycle, jobs.SERIES_LIFECYCLE_SQL),
     "stockout_lost_sales": (jobs.stockout_lost_sales, jobs.STOCKOUT_LOST_SALES_SQL),
+    "region_weekly_demand": (jobs.region_weekly_demand, jobs.REGION_WEEKLY_DEMAND_SQL),
 }
 
 
