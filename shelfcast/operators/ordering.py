@@ -6,6 +6,11 @@ per-partition row count (one row per partition, broadcast) turns local numbers
 into global ones. Range partitioning sends equal ordering keys to the same
 partition, so tied rows never straddle partitions and a local rank plus the
 partition's offset is the global rank.
+
+The counting and the numbering branch read one range shuffle (Spark reuses the
+identical exchange), and the shuffle's range bounds are fixed when it is
+planned, so a recomputed map task after a lost executor sends every row to the
+same partition again.
 """
 
 from __future__ import annotations
