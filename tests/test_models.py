@@ -133,3 +133,32 @@ def test_half_even_division_is_exact(spark, pairs):
     got = [r.q for r in df.select(half_even_div("n", "d").alias("q")).collect()]
     want = [round(Fraction(n, d)) for n, d in pairs]  # Python rounds Fractions half to even
     assert got == want
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_forecast_run_writes_three_tables_from_one_training(spark):
+    from shelfcast.plans import forecast_run
+
+    rng = np.random.default_rng(7)
+    rows = (series("2024-01-01", _seasonal(120, rng).tolist(), product="P1")
+            + series("2024-01-01", _seasonal(100, rng).tolist(), product="P2")
+            + series("2024-01-01", [5.0] * 40, product="P3"))  # too short to model
+    daily = demand.daily_demand(sales_frame(spark, rows))
+    tables = forecast_run.run_demand_forecast(spark, daily, namespace="forecast_run_check")
+    forecast, metrics, recs = (spark.table(t) for t in (tables.forecast, tables.metrics, tables.recommendations))
+    assert forecast.columns == ["store_id", "product_id", "product_name", "category", "forecast_date", "forecast_units"]
+    assert forecast.groupBy("product_id").count().orderBy("product_id").collect() == [("P1", 14), ("P2", 14)]
+    # The stored tables are what the separate queries compute: training is deterministic.
+    assert _rows(metrics) == _rows(modeling.holdout_metrics(modeling.holdout_predictions(daily)))
+    assert _rows(forecast) == _rows(modeling.recursive_forecast(daily))
+    assert _rows(recs) == _rows(replenishment.reorder_recommendations(forecast))
+
+    # A rerun replaces all three tables, and with nothing to model they are typed and empty.
+    short = demand.daily_demand(sales_frame(spark, series("2024-01-01", [5.0] * 40, product="P3")))
+    again = forecast_run.run_demand_forecast(spark, short, namespace="forecast_run_check")
+    for name, before in zip((again.forecast, again.metrics, again.recommendations), (forecast, metrics, recs)):
+        after = spark.table(name)
+        assert after.count() == 0 and after.schema == before.schema

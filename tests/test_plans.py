@@ -29,3 +29,26 @@ def test_no_python_outside_the_model_step(spark):
                 jobs.baseline_recursive_forecast, jobs.forecast_backtest):
         plan = _plan(job(spark, folder))
         assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan
+
+
+def test_as_of_lookup_pairs_no_rows(spark):
+    plan = _plan(jobs.store_directory_as_of(spark, data_dir("sf0.001")))
+    assert "Join" not in plan and "CartesianProduct" not in plan
+    # Sales reach the per-store window only as store-day aggregates.
+    assert plan.index("Window") < plan.index("HashAggregate")
+
+
+def test_positions_add_no_shuffle_after_the_range_partitioning(spark):
+    plan = _plan(jobs.store_options(spark, data_dir("sf0.001")))
+    assert "hashpartitioning(_pid" not in plan
+    assert "REPARTITION_BY_NUM" in plan
+
+
+def test_approximate_profile_is_within_five_percent(spark):
+    folder = data_dir("sf0.01")
+    exact = jobs.dataset_profile(spark, folder).first()
+    approx = jobs.dataset_profile_approx(spark, folder).first()
+    series_n = jobs.loaded_sales(spark, folder).select("store_id", "product_id").distinct().count()
+    assert approx.rows == exact.rows
+    for got, want in ((approx.stores, exact.stores), (approx.products, exact.products), (approx.series, series_n)):
+        assert abs(got - want) <= 0.05 * want
