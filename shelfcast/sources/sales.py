@@ -1,7 +1,7 @@
 """The typed sales table: reading the feed, validating it, loading it.
 
 The feed (``sales_raw``) arrives with integer flags and no enforced keys. The
-sales table keeps the reference layout: three required columns, length limits
+sales table has a fixed layout: three required columns, length limits
 on the text columns and boolean flags. Spark enforces neither ``NOT NULL`` nor
 ``VARCHAR`` lengths on Parquet, so :func:`validate_sales` checks them
 explicitly and names the first rule a row breaks.
