@@ -162,3 +162,16 @@ def test_forecast_run_writes_three_tables_from_one_training(spark):
     for name, before in zip((again.forecast, again.metrics, again.recommendations), (forecast, metrics, recs)):
         after = spark.table(name)
         assert after.count() == 0 and after.schema == before.schema
+
+
+def test_chunk_size_does_not_change_any_series_result(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(6):
+        rows += series("2024-01-01", _seasonal(90 + 7 * i, rng).tolist(), product=f"P{i}")
+    frame = modeling.model_frame(demand.daily_demand(sales_frame(spark, rows)))
+    # Chunks of 150 rows cut the tasks' row streams between almost every series.
+    small = modeling.run_series_models(frame, partitions=2, chunk_rows=150)
+    whole = modeling.run_series_models(frame, partitions=2, chunk_rows=10**9)
+    assert _rows(small) == _rows(whole)
+    assert small.where("kind = 'forecast'").count() == 6 * 14
