@@ -288,3 +288,20 @@ def test_stockout_loss_is_the_shortfall_below_recent_non_stockout_level(spark):
     assert (p1.stockout_days, p1.rated_days, p1.units_sold, p1.expected_units, p1.lost_units) == (
         2, 2, Decimal("34.00"), 30.0, 11.0)
     assert (p2.stockout_days, p2.rated_days, p2.units_sold, p2.lost_units) == (1, 0, None, None)
+
+
+def test_store_moving_region_mid_week_counts_in_both(spark):
+    from shelfcast.operators import store_history
+    from shelfcast.sources.master import STORE_DIRECTORY_SCHEMA
+
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    directory = spark.createDataFrame([
+        ("S1", D("2024-01-01"), "One", "North", "Town", "Super", D("2020-01-01"), None, at),
+        ("S1", D("2024-03-06"), "One", "South", "Town", "Super", D("2020-01-01"), None, at),  # a Wednesday
+        ("S2", D("2024-01-01"), "Two", "South", "Town", "Super", D("2020-01-01"), None, at),
+    ], STORE_DIRECTORY_SCHEMA)
+    rows = ([raw_row(d, 2, store="S1") for d in ("2024-03-04", "2024-03-05", "2024-03-06", "2024-03-10")]
+            + [raw_row("2024-03-05", 5, store="S2")])
+    got = {(r.region, str(r.week_start)): (r.stores, r.units)
+           for r in store_history.region_weekly_demand(sales_frame(spark, rows), directory).collect()}
+    assert got == {("North", "2024-03-04"): (1, Decimal("4.00")), ("South", "2024-03-04"): (2, Decimal("9.00"))}

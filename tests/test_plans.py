@@ -52,3 +52,9 @@ def test_approximate_profile_is_within_five_percent(spark):
     assert approx.rows == exact.rows
     for got, want in ((approx.stores, exact.stores), (approx.products, exact.products), (approx.series, series_n)):
         assert abs(got - want) <= 0.05 * want
+
+
+def test_promotion_uplift_reuses_the_series_partitioning(spark):
+    plan = _plan(jobs.promotion_uplift(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning(store_id") == 1
+    assert "Exchange hashpartitioning(category" in plan
