@@ -61,6 +61,18 @@ def test_batched_fit_equals_separate_fits_and_ignores_row_order():
         assert np.allclose(alone.predict(xs[i]), many.predict(xs[i], np.full(80, i)), atol=1e-9)
 
 
+def test_many_segments_split_the_same_as_few():
+    # 9000 segments give child numbers beyond 16 bits, which takes the general partition route.
+    rng = np.random.default_rng(9)
+    n_seg, per = 9000, 4
+    x = rng.normal(0, 1, (n_seg * per, 3))
+    y = x[:, 0] + rng.normal(0, 0.1, n_seg * per)
+    seg = np.repeat(np.arange(n_seg), per)
+    many = boosting.fit_many(x, y, seg, n_seg, n_trees=5)
+    few = boosting.fit_many(x[: 5 * per], y[: 5 * per], seg[: 5 * per], 5, n_trees=5)
+    assert np.array_equal(many.predict(x[: 5 * per], seg[: 5 * per]), few.predict(x[: 5 * per], seg[: 5 * per]))
+
+
 def test_histogram_and_sorted_split_search_agree():
     rng = np.random.default_rng(6)
     n = 400
