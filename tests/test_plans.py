@@ -58,3 +58,9 @@ def test_promotion_uplift_reuses_the_series_partitioning(spark):
     plan = _plan(jobs.promotion_uplift(spark, data_dir("sf0.001")))
     assert plan.count("Exchange hashpartitioning(store_id") == 1
     assert "Exchange hashpartitioning(category" in plan
+
+
+def test_series_lifecycle_builds_the_calendar_grid_once(spark):
+    plan = _plan(jobs.series_lifecycle(spark, data_dir("sf0.001")))
+    assert plan.count("lead(sale_date") == 1
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
