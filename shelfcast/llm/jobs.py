@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.llm import decontamination, ngram_join
+from shelfcast.llm import decontamination, ngram_join, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold, from its doc_id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in benchmark passages, and whether it is contaminated."""
     return decontamination.find_contamination(
@@ -21,3 +27,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the group of near duplicates that it belongs to."""
     return ngram_join.similarity_groups(_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its probability of being toxic, learned without fold 1 of 3."""
+    documents = _table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(documents, _table(spark, data_dir, "labels"), _fold(3) != 1)
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id",
+        (_fold(3) == 1).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        "passages",
+    )
