@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontamination, ngram_join, toxicity
+from shelfcast.llm import decontamination, ngram_join, packing, secret_scan, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
         "passages",
     )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every secret in the documents, shown by its first characters and its hash."""
+    scanner = secret_scan.fit_scanner(secret_scan.example_findings(spark))
+    return secret_scan.find_secrets(_table(spark, data_dir, "documents"), scanner).select(
+        "doc_id",
+        "position",
+        F.concat(F.left("secret", F.lit(4)), F.lit("...")).alias("starts_with"),
+        F.length("secret").alias("n_chars"),
+        F.sha2("secret", 256).alias("secret_sha256"),
+        "score",
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in the training sequences."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"))
