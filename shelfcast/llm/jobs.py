@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontamination, ngram_join, packing, secret_scan, toxicity
+from shelfcast.llm import decontamination, language_id, neighbours, ngram_join, packing, quality, secret_scan, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,27 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in the training sequences."""
     return packing.pack_documents(_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its probability of being of good quality, learned without fold 0 of 5."""
+    documents = _table(spark, data_dir, "documents")
+    model = quality.fit_quality(documents, _table(spark, data_dir, "labels"), _fold(5) != 0)
+    return quality.score_quality(documents, model).select(
+        "doc_id",
+        (_fold(5) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its language, learned without fold 2 of 4."""
+    documents = _table(spark, data_dir, "documents")
+    found = language_id.identify_languages(documents, language_id.fit_languages(documents, _fold(4) != 2))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
