@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontamination, html_text, language_id, neighbours, ngram_join, packing, quality, secret_scan, toxicity
+from shelfcast.llm import decontamination, html_text, language_id, language_model, neighbours, ngram_join, packing, quality, secret_scan, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,3 +87,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(_table(spark, data_dir, "pages"), html_text.fit_extractor())
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability by the language model and by word frequencies, learned without fold 2 of 7."""
+    scored = language_model.score_texts(_table(spark, data_dir, "documents"), _fold(7) != 2)
+    return scored.withColumn("held_out", ~F.col("training")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
