@@ -1,11 +1,12 @@
 """Score texts with a hierarchical Pitman-Yor language model, beside a smoothed word-frequency base.
 
-Words are spelled sign by sign. Each context of up to three preceding signs is a restaurant of a
+Words are spelled sign by sign. Each context of up to six preceding signs is a restaurant of a
 Chinese restaurant process whose parent is the context without its farthest sign; the root's parent
-spreads evenly over all bytes. Contexts see signs in classes, so there are at most 2**14 restaurants and
-the model has a fixed size, however large the corpus. The counts come from all training documents;
-Gibbs sampling seats them at tables, and the predictive probabilities of several seatings are averaged.
-A word ends with a space and a text with an end sign, so a text's probability is that of its words.
+spreads evenly over all bytes. The counts come from all training documents; Gibbs sampling seats them
+at tables, and the predictive probabilities of several seatings are averaged. Signs that make up less
+than one in 2**24 of the corpus in their context are seated in the parent restaurant instead, so the
+model has a bounded size however large the corpus. A word ends with a space and a text with an end
+sign, so a text's probability is that of its words.
 
 The base needs the corpus count of every word, and words are without bound. Each document sends its
 distinct words, gathered by block of words, to the task that counts that block, which returns sums.
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,19 +39,20 @@ SWEEPS = 12
 BURN_IN = 4
 #: Documents whose words tell which words are frequent; this only decides how words are counted.
 SAMPLE_ROWS = 2_000
-#: The nearest and the next sign of a context fall into 32 classes, the farthest into 16.
+#: Preceding signs of the longest context, each as one of 64 classes.
+ORDER = 6
+#: A sign counts as one in its context if it makes up this share of the corpus at least.
+LEAST_SHARE = 2.0**-24
 _SPACE, _END = 0x20, 0x0A
-_CONTEXTS = 32 * 32 * 16
 
 
 def _classes() -> np.ndarray:
-    """Class of each byte: space, each letter, digits, other ASCII, and four kinds beyond ASCII."""
+    """Class of each byte: space, each letter, digits, other ASCII, and kinds of bytes beyond ASCII."""
     out = np.full(256, 28)
     out[_SPACE] = out[_END] = 0
     out[ord("a") : ord("z") + 1] = np.arange(1, 27)
     out[ord("0") : ord("9") + 1] = 27
-    out[0x80:0xC0] = 29 + (np.arange(0x40) >= 0x20)
-    out[0xC0:] = 31
+    out[0x80:0xA0], out[0xA0:0xC0], out[0xC0:] = 29, np.arange(32, 64), 30
     return out
 
 
@@ -57,7 +60,10 @@ _CLASS = _classes()
 
 
 def _signs(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    """The spelled words of a slice as context * 256 + sign, and the text of each sign."""
+    """The spelled words of a slice as context * 256 + sign, and the text of each sign.
+
+    A context holds its nearest sign's class in its lowest six bits.
+    """
     n = part.last - part.first
     data, inside = LOWER[part.data], NOT_SPACE[part.data]
     text = np.repeat(np.arange(n), np.diff(part.offsets))
@@ -76,31 +82,36 @@ def _signs(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     out[np.arange(len(signs)) + np.repeat(ends - sizes - (np.cumsum(counts) - counts), counts)] = signs
     out[ends - 1] = _END
     owner = np.repeat(np.arange(n), sizes)
-    classes = np.concatenate([np.zeros(3, np.int64), _CLASS[out]])
+    classes = np.concatenate([np.zeros(ORDER, np.int64), _CLASS[out]])
     place = np.arange(len(out)) - np.repeat(ends - sizes, sizes)
-    near, middle, far = (np.where(place > k, classes[2 - k : len(classes) - 1 - k], 0) for k in range(3))
-    return ((near * 32 + middle) * 16 + far // 2) * 256 + out, owner
+    context = np.zeros(len(out), np.int64)
+    for back in range(ORDER):
+        context |= np.where(place > back, classes[ORDER - 1 - back : len(classes) - 1 - back], 0) << 6 * back
+    return context * 256 + out, owner
 
 
 def _counts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of signs in context, of frequent words, and of texts and words, over a task's documents."""
-    signs, words_seen = np.zeros(_CONTEXTS * 256, np.int64), np.zeros(len(frequent), np.int64)
-    texts = n_words = 0
+    """Counts of signs in context (kind 0), of frequent words (1), and of texts and words (2), batch by batch."""
     for batch in batches:
+        found, words_seen, n_words = [], np.zeros(len(frequent), np.int64), 0
         for part in text_slices(batch.column("text")):
-            cells, n = np.unique(_signs(part)[0], return_counts=True)
-            signs[cells] += n
+            found.append(np.unique(_signs(part)[0], return_counts=True))
             words = split_words(part, NOT_SPACE)
             at, known = _look_up(frequent, words.hashes)
             words_seen += np.bincount(at[known], minlength=len(frequent))
-            texts, n_words = texts + part.last - part.first, n_words + len(words.hashes)
-    seen = np.flatnonzero(signs)
-    kinds = np.repeat([0, 1, 2], [len(seen), len(frequent), 2])
-    keys = np.concatenate([seen, np.arange(len(frequent)), [0, 1]])
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(kinds, pa.int32()), pa.array(keys, pa.int32()), pa.array(np.concatenate([signs[seen], words_seen, [texts, n_words]]))],
-        ["kind", "key", "n"],
-    )
+            n_words += len(words.hashes)
+        if found:
+            cells, counts = _merge(*(np.concatenate(x) for x in zip(*found)))
+            kinds = np.repeat([0, 1, 2], [len(cells), len(frequent), 2])
+            keys = np.concatenate([cells, np.arange(len(frequent)), [0, 1]])
+            numbers = np.concatenate([counts, words_seen, [len(batch), n_words]])
+            yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(keys), pa.array(numbers)], ["kind", "key", "n"])
+
+
+def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with their summed counts."""
+    names, at = np.unique(keys, return_inverse=True)
+    return names, np.bincount(at, counts, len(names)).astype(np.int64)
 
 
 def _look_up(names: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,36 +136,78 @@ def _seat(counts: np.ndarray, chance: np.ndarray, tables_in_restaurant: np.ndarr
     return tables
 
 
-def fit_model(cells: np.ndarray, counts: np.ndarray, seed: int = 3) -> np.ndarray:
-    """Log10 probability of each sign in each context, from counts by context * 256 + sign."""
+class Level(NamedTuple):
+    """Restaurants of one context length: their dishes' log10 chances, and the weight of their parents."""
+
+    cells: np.ndarray
+    chances: np.ndarray
+    contexts: np.ndarray
+    weights: np.ndarray
+
+
+def _parent(cells: np.ndarray, order: int) -> np.ndarray:
+    """The same signs in contexts of ``order`` signs."""
+    return (cells >> 8 & ((1 << 6 * order) - 1)) << 8 | cells & 255
+
+
+def fit_model(cells: np.ndarray, counts: np.ndarray, seed: int = 3) -> list[Level]:
+    """The levels of the model, longest contexts first, from counts by context * 256 + sign."""
     draw = np.random.default_rng(seed)
-    leaf = np.zeros((_CONTEXTS, 256), np.int64)
-    leaf.ravel()[cells] = counts
-    widths = (_CONTEXTS, 1024, 32, 1)
-    tables = [np.zeros((width, 256), np.int64) for width in widths]
-    chances = [np.full((width, 256), 1 / 256) for width in widths]
-    total = np.zeros((_CONTEXTS, 256), np.float32)
+    least = counts.sum() * LEAST_SHARE
+    names, direct, waiting = [], [], _merge(cells, counts)
+    for order in range(ORDER, -1, -1):
+        stays = (waiting[1] >= least) | (order == 0)
+        held = (waiting[0][stays], waiting[1][stays])
+        above = names[-1] if names else np.empty(0, np.int64)
+        # Children send at least one customer, whose dish must be on the menu here.
+        names_here, direct_here = _merge(np.concatenate([held[0], _parent(above, order)]), np.concatenate([held[1], np.zeros(len(above), np.int64)]))
+        names.append(names_here)
+        direct.append(direct_here)
+        waiting = _merge(_parent(waiting[0][~stays], max(0, order - 1)), waiting[1][~stays])
+    places = [np.unique(own >> 8, return_inverse=True) for own in names]
+    parents = [np.searchsorted(names[k + 1], _parent(names[k], ORDER - k - 1)) for k in range(ORDER)]
+    tables = [np.zeros(len(own), np.int64) for own in names]
+    chances = [np.full(len(own), 1 / 256) for own in names]
+    totals, weights = [np.zeros(len(own)) for own in names], [np.zeros(len(own)) for own, _ in places]
     for sweep in range(SWEEPS):
-        customers = [leaf]
-        for level, width in enumerate(widths):
-            parent = chances[level + 1] if level + 1 < len(widths) else np.full((1, 256), 1 / 256)
-            own = customers[level]
-            at = np.nonzero(own)
-            above = parent[at[0] // (width // len(parent)), at[1]]
-            others = tables[level].sum(axis=1)[at[0]] - tables[level][at]
-            tables[level][at] = _seat(own[at], above, others, draw)
-            if level + 1 < len(widths):
-                seen = tables[level].reshape(widths[level + 1], -1, 256).sum(axis=1)
-                tables[level + 1][seen == 0] = 0
-                customers.append(seen)
-        for level in reversed(range(len(widths))):
-            parent = chances[level + 1] if level + 1 < len(widths) else np.full((1, 256), 1 / 256)
-            own, seated = customers[level], tables[level]
-            fresh = (STRENGTH + DISCOUNT * seated.sum(axis=1, keepdims=True)) * np.repeat(parent, widths[level] // len(parent), axis=0)
-            chances[level] = (np.maximum(own - DISCOUNT * seated, 0) + fresh) / (STRENGTH + own.sum(axis=1, keepdims=True))
-        if sweep >= BURN_IN:
-            total += chances[0]
-    return np.log10(total / (SWEEPS - BURN_IN)).astype(np.float32)
+        customers = direct[0]
+        seated = []
+        for k, (contexts, at) in enumerate(places):
+            above = chances[k + 1][parents[k]] if k < ORDER else np.full(len(names[k]), 1 / 256)
+            others = np.bincount(at, tables[k], len(contexts))[at] - tables[k]
+            tables[k] = _seat(customers, above, others, draw)
+            seated.append(customers)
+            if k < ORDER:
+                customers = direct[k + 1] + np.bincount(parents[k], tables[k], len(names[k + 1])).astype(np.int64)
+        for k in range(ORDER, -1, -1):
+            contexts, at = places[k]
+            above = chances[k + 1][parents[k]] if k < ORDER else np.full(len(names[k]), 1 / 256)
+            size = STRENGTH + np.bincount(at, seated[k], len(contexts))
+            weight = (STRENGTH + DISCOUNT * np.bincount(at, tables[k], len(contexts))) / size
+            chances[k] = np.maximum(seated[k] - DISCOUNT * tables[k], 0) / size[at] + weight[at] * above
+            if sweep >= BURN_IN:
+                totals[k] += chances[k] / (SWEEPS - BURN_IN)
+                weights[k] += weight / (SWEEPS - BURN_IN)
+    logs = lambda x: np.log10(np.maximum(x, 1e-300)).astype(np.float32)
+    return [Level(own, logs(total), contexts, logs(weight)) for own, total, (contexts, _), weight in zip(names, totals, places, weights)]
+
+
+def log_chances(model: list[Level], cells: np.ndarray) -> np.ndarray:
+    """Log10 probability of signs in context; a sign new to a context is judged by the parent."""
+    distinct, where = np.unique(cells, return_inverse=True)
+    out = np.zeros(len(distinct))
+    left = np.arange(len(distinct))
+    for k, level in enumerate(model):
+        own = _parent(distinct[left], ORDER - k)
+        at, known = _look_up(level.cells, own)
+        if known.any():
+            out[left[known]] += level.chances[at[known]]
+        left, own = left[~known], own[~known] >> 8
+        at, known = _look_up(level.contexts, own)
+        if known.any():
+            out[left[known]] += level.weights[at[known]]
+    out[left] -= np.log10(256)
+    return out[where]
 
 
 def _pack(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, blocks: int) -> Iterator[pa.RecordBatch]:
@@ -210,9 +263,9 @@ def _frequent_words(documents: DataFrame) -> np.ndarray:
     return names[n >= max(3, len(sample) / 100)]
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], model: list[Level], frequent: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Model score of each text, its number of words, and the base's sums over its frequent words."""
-    flat, logs = model.ravel(), np.log10(counts + 1.0)
+    logs = np.log10(counts + 1.0)
     for batch in batches:
         found = []
         for part in text_slices(batch.column("text")):
@@ -223,7 +276,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: np.ndarray, frequent: np.nd
             at, known = _look_up(frequent, words.hashes)
             owner = np.repeat(np.arange(n), sizes)[known]
             at = at[known]
-            found.append((np.bincount(text, flat[cells], n).astype(float), sizes, np.bincount(owner, logs[at], n).astype(float), np.bincount(owner, counts[at] > 0, n).astype(np.int64), sizes - np.bincount(owner, minlength=n)))
+            found.append((np.bincount(text, log_chances(model, cells), n).astype(float), sizes, np.bincount(owner, logs[at], n).astype(float), np.bincount(owner, counts[at] > 0, n).astype(np.int64), sizes - np.bincount(owner, minlength=n)))
         columns = [pa.array(np.concatenate(x)) for x in zip(*found)] if found else [pa.array([], t) for t in (pa.float64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())]
         yield pa.RecordBatch.from_arrays(
             [batch.column("row"), batch.column("doc_id"), batch.column("training"), *columns],
@@ -246,7 +299,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
     )
     frequent = _frequent_words(texts)
-    counted = texts.where("training").select("text").mapInArrow(partial(_counts, frequent=frequent), "kind int, key int, n long")
+    counted = texts.where("training").select("text").mapInArrow(partial(_counts, frequent=frequent), "kind int, key long, n long")
     table = counted.groupBy("kind", "key").agg(F.sum("n").alias("n")).toArrow()
     kind, key, n = (table.column(name).to_numpy() for name in ("kind", "key", "n"))
     model = fit_model(key[kind == 0], n[kind == 0])

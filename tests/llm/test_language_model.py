@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfcast.llm.language_model import fit_model, score_texts
+from shelfcast.llm.language_model import fit_model, log_chances, score_texts
 
 
 def tokens(text):
@@ -50,8 +50,9 @@ def test_empty_table_and_nothing_to_learn_from(spark):
 
 def test_each_context_is_a_distribution():
     draw = np.random.default_rng(4)
-    cells = np.unique(draw.integers(0, 2**22, 5000))
-    chances = 10.0 ** fit_model(cells, draw.integers(1, 10**7, len(cells)))
-    assert np.allclose(chances.sum(axis=1), 1, atol=1e-3) and (chances > 0).all()
-    often = fit_model(np.array([97, 98]), np.array([900_000, 100_000]))[0]
-    assert abs(10 ** often[97] - 0.9) < 0.01
+    cells = np.unique(draw.integers(0, 2**30, 3000) << 8 | draw.integers(97, 110, 3000))
+    model = fit_model(cells, draw.integers(1, 10**7, len(cells)))
+    for context in [*(cells[:40] >> 8).tolist(), 5, 0]:
+        assert abs((10.0 ** log_chances(model, context * 256 + np.arange(256))).sum() - 1) < 1e-3
+    often = log_chances(fit_model(np.array([97, 98]), np.array([900_000, 100_000])), np.array([97]))
+    assert abs(10 ** often[0] - 0.9) < 0.01
