@@ -43,6 +43,8 @@ SAMPLE_ROWS = 2_000
 ORDER = 6
 #: A sign counts as one in its context if it makes up this share of the corpus at least.
 LEAST_SHARE = 2.0**-24
+#: Bytes of text that a task gathers counts from before it hands them on.
+PORTION_BYTES = 6 << 20
 _SPACE, _END = 0x20, 0x0A
 
 
@@ -90,9 +92,16 @@ def _signs(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return context * 256 + out, owner
 
 
-def _counts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of signs in context (kind 0), of frequent words (1), and of texts and words (2), batch by batch."""
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that what is gathered from one portion fits a task's memory easily."""
     for batch in batches:
+        for part in text_slices(batch.column("text"), PORTION_BYTES):
+            yield batch.slice(part.first, part.last - part.first)
+
+
+def _counts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counts of signs in context (kind 0), of frequent words (1), and of texts and words (2), by portion."""
+    for batch in _portions(batches):
         found, words_seen, n_words = [], np.zeros(len(frequent), np.int64), 0
         for part in text_slices(batch.column("text")):
             found.append(np.unique(_signs(part)[0], return_counts=True))
@@ -215,7 +224,7 @@ def _pack(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, blocks: int)
 
     Numbers are negative in documents that are not learned from.
     """
-    for batch in batches:
+    for batch in _portions(batches):
         rows, training = batch.column("row").to_numpy(), batch.column("training").to_numpy(zero_copy_only=False)
         found = []
         for part in text_slices(batch.column("text")):
