@@ -150,17 +150,19 @@ def calendar_grid(daily: DataFrame) -> DataFrame:
     without rows gets 0 units and ``filled`` true. Gaps are generated from each
     day to the next observed day of the same series, so no grid is joined.
     """
-    per_day = daily.groupBy(*SERIES_KEYS, "sale_date").agg(F.sum("total_units").alias("total_units"))
+    per_day = daily.groupBy(*SERIES_KEYS, "sale_date").agg(F.sum("total_units").alias("_units"))
     nxt = F.lead("sale_date").over(Window.partitionBy(*SERIES_KEYS).orderBy("sale_date"))
-    with_next = per_day.withColumn("_next", nxt)
-    observed = with_next.select(*SERIES_KEYS, "sale_date", "total_units", F.lit(False).alias("filled"))
-    gaps = with_next.where(F.datediff("_next", "sale_date") > 1).select(
+    until = F.coalesce(F.date_sub("_next", 1), "sale_date")
+    days = per_day.withColumn("_next", nxt).select(
+        *SERIES_KEYS, "_units", F.posexplode(F.sequence("sale_date", until)).alias("_gap", "sale_date")
+    )
+    filled = F.col("_gap") > 0
+    return days.select(
         *SERIES_KEYS,
-        F.explode(F.sequence(F.date_add("sale_date", 1), F.date_sub("_next", 1))).alias("sale_date"),
-        F.lit(0).cast("decimal(20,2)").alias("total_units"),
-        F.lit(True).alias("filled"),
+        "sale_date",
+        F.when(filled, F.lit(0)).otherwise(F.col("_units")).cast("decimal(20,2)").alias("total_units"),
+        filled.alias("filled"),
     )
-    return observed.unionByName(gaps)
 
 
 # DuckDB statements of the same views over ``sales_raw``.

@@ -7,10 +7,8 @@ into global ones. Range partitioning sends equal ordering keys to the same
 partition, so tied rows never straddle partitions and a local rank plus the
 partition's offset is the global rank.
 
-The counting and the numbering branch read one range shuffle (Spark reuses the
-identical exchange), and the shuffle's range bounds are fixed when it is
-planned, so a recomputed map task after a lost executor sends every row to the
-same partition again.
+Each row's partition and local number are stored with it by a reliable checkpoint before anything is
+counted, so offsets and numbers always speak of the same partitions, whatever is recomputed later.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.session import shuffle_partitions
+from shelfcast.session import ensure_checkpoint_dir, shuffle_partitions
 
 
 def with_position(df: DataFrame, order: list, name: str = "position", ties: bool = False) -> DataFrame:
@@ -28,21 +26,18 @@ def with_position(df: DataFrame, order: list, name: str = "position", ties: bool
     With ``ties=True`` rows equal in ``order`` share a position and leave a gap
     after them (SQL ``RANK``).
     """
-    # A fixed partition count keeps adaptive execution from coalescing the range shuffle
-    # differently in the numbering and the counting branch; both then see the same partitions.
-    ranged = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order)
-    counts = ranged.groupBy(F.spark_partition_id().alias("_pid")).agg(F.count(F.lit(1)).alias("_cnt"))
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order).withColumn("_pid", F.spark_partition_id())
     if ties:
-        local = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-            "_local", F.rank().over(Window.partitionBy("_pid").orderBy(*order))
-        )
+        local = ranged.withColumn("_local", F.rank().over(Window.partitionBy("_pid").orderBy(*order)))
     else:
         # Rows are already where they belong: number them in the sorted partition, with no
         # further shuffle. The id carries the partition in its upper bits and the row's
         # index within the partition in its lower 33 bits.
-        local = ranged.sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
-        index = F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)
-        local = local.withColumn("_local", index + 1)
+        index = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+        local = ranged.sortWithinPartitions(*order).withColumn("_local", index + 1)
+    local = local.checkpoint()
+    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
     out = local.join(F.broadcast(offsets), "_pid")

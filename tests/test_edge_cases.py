@@ -305,3 +305,26 @@ def test_store_moving_region_mid_week_counts_in_both(spark):
     got = {(r.region, str(r.week_start)): (r.stores, r.units)
            for r in store_history.region_weekly_demand(sales_frame(spark, rows), directory).collect()}
     assert got == {("North", "2024-03-04"): (1, Decimal("4.00")), ("South", "2024-03-04"): (2, Decimal("9.00"))}
+
+
+def test_positions_are_exact_on_large_tables_with_more_columns(spark):
+    n = 400_000
+    df = spark.range(n).select(((F.col("id") * 7919) % n).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("more"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = ordering.with_position(df, [F.col("k")])
+        assert rows.where("position != k + 1").count() == 0 and rows.count() == n
+        tied = df.withColumn("k", F.floor(F.col("k") / 1000))
+        ranked = ordering.with_position(tied, [F.col("k").desc()], "rank", ties=True)
+        assert ranked.where(F.col("rank") != (n / 1000 - 1 - F.col("k")) * 1000 + 1).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_calendar_grid_keeps_its_types_and_reads_sales_once(spark):
+    daily = demand.daily_demand(sales_frame(spark, series("2025-01-01", [1, 2])))
+    grid = demand.calendar_grid(daily)
+    assert dict(grid.dtypes) == {"store_id": "string", "product_id": "string", "sale_date": "date",
+                                 "total_units": "decimal(20,2)", "filled": "boolean"}
+    plan = grid._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan and plan.count("LogicalRDD") + plan.count("LocalRelation") == 1
