@@ -187,3 +187,15 @@ def test_chunk_size_does_not_change_any_series_result(spark):
     whole = modeling.run_series_models(frame, partitions=2, chunk_rows=10**9)
     assert _rows(small) == _rows(whole)
     assert small.where("kind = 'forecast'").count() == 6 * 14
+
+
+def test_a_series_model_ignores_a_far_larger_neighbour():
+    draw = np.random.default_rng(17)
+    n = 200
+    x = np.column_stack([draw.integers(1, 8, n), draw.integers(1, 13, n), draw.integers(0, 2, (n, 2)), draw.uniform(5, 7, (n, 4))]).astype(float)
+    y = draw.uniform(5, 6.5, n)
+    alone = boosting.fit_many(x, y, np.zeros(n, int), 1, coded=(0, 1, 2, 3))
+    large_x, large_y = x.copy(), draw.uniform(4e7, 6e7, n)
+    large_x[:, 4:] *= 1e7
+    both = boosting.fit_many(np.vstack([large_x, x]), np.concatenate([large_y, y]), np.repeat([0, 1], n), 2, coded=(0, 1, 2, 3))
+    assert np.array_equal(alone.predict(x, np.zeros(n, int)), both.predict(x, np.ones(n, int)))
