@@ -27,6 +27,5 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, training
     chosen = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit("sample")), F.lit(_PARTS)) < int(share * _PARTS)
     texts = documents.where(F.col("text").isNotNull() & F.col("doc_id").isNotNull() & chosen)
     sample = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(usable.where(chosen), "doc_id")
-    table = sample.toArrow().sort_by("doc_id")
-    first = {text: i for i, text in reversed(list(enumerate(table.column("text").to_pylist())))}
-    return table.take(pa.array(sorted(first.values()), pa.int64()))
+    first = F.min(F.struct("doc_id", "label")).alias("first")
+    return sample.groupBy("text").agg(first).select("first.doc_id", "text", "first.label").toArrow().sort_by("doc_id")

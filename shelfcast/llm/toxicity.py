@@ -26,7 +26,7 @@ from shelfcast.llm.samples import labelled_texts
 from shelfcast.llm.text_arrays import LETTERS, split_words, text_slices
 
 #: Labelled documents that the model is fitted on.
-TRAINING_ROWS = 16_000
+TRAINING_ROWS = 8_000
 #: Documents from this score on are toxic.
 THRESHOLD = 0.7
 #: Leading bytes of a word that make its stem.
