@@ -1,57 +1,34 @@
 """Incrementally merged tables: the sales table kept current load by load.
 
-The sales table is Parquet partitioned by ``sale_date``. Merging a load
-rewrites only the day partitions the load touches: it reads those partitions
-(the semi-join on the load's dates prunes the scan), unions the load, keeps
-for each ``(sale_date, store_id, product_id)`` the rows of its latest
-``loaded_at`` (exact repeats collapse), cuts the lineage with a reliable
-checkpoint and overwrites just those partitions. A day's key never vanishes
-once present, so no partition ever needs deleting.
-
-Each merged load is recorded in ``_loads``. A load already recorded is
-skipped; a load interrupted before it was recorded is merged again, which
-gives the same table because the merge rule is idempotent. Rows failing the
-load checks go to ``quarantine``, partitioned by load.
+The sales table is kept by ``sale_date``. Merging a load reads only the days
+the load touches, adds the load, keeps for each ``(sale_date, store_id,
+product_id)`` the rows of its latest ``loaded_at`` (exact repeats collapse) and
+replaces just those days. A day's key never vanishes once present, so no day
+ever needs deleting.
+
+The new days and the note that the load is merged appear together, in one step
+(:mod:`shelfcast.sources.snapshots`). A load already noted is skipped; a load
+cut off before is merged again from the table as it was. Rows failing the load
+checks go to the quarantine, kept by load.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.functions.expressions import utc_date
-from shelfcast.session import ensure_checkpoint_dir
 from shelfcast.sources.sales import RAW_SALES_SCHEMA, SALES_COLUMNS, SALES_SCHEMA, to_sales_rows, validate_sales
+from shelfcast.sources.snapshots import SnapshotTable
 
 SALE_KEY = ["sale_date", "store_id", "product_id"]
-LOAD_LOG_SCHEMA = T.StructType([T.StructField("load_id", T.StringType()), T.StructField("merged_at", T.TimestampType())])
 QUARANTINE_SCHEMA = T.StructType(RAW_SALES_SCHEMA.fields + [T.StructField("reason", T.StringType()),
                                                             T.StructField("load_id", T.StringType())])
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet data set at ``path``, or an empty frame of ``schema`` if none exists yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace exactly the ``column`` partitions present in ``df`` at ``path``."""
-    (
-        df.repartition(column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
-
-
 def latest_versions(rows: DataFrame) -> DataFrame:
     """For each sale key, the distinct rows carrying its latest ``loaded_at``."""
     latest = F.max("loaded_at").over(Window.partitionBy(*SALE_KEY))
@@ -62,51 +39,37 @@ class MergedSalesTable:
     """A sales table at ``path`` that loads are merged into by sale key."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.data_path = f"{self.path}/data"
-        self.loads_path = f"{self.path}/_loads"
-        self.quarantine_path = f"{self.path}/quarantine"
+        self.sales = SnapshotTable(spark, f"{path.rstrip('/')}/sales", SALES_SCHEMA, "sale_date")
+        self.rejected = SnapshotTable(spark, f"{path.rstrip('/')}/quarantine", QUARANTINE_SCHEMA, "load_id")
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.data_path, SALES_SCHEMA).select(*SALES_COLUMNS)
+        return self.sales.read().select(*SALES_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return read_or_empty(self.spark, self.quarantine_path, QUARANTINE_SCHEMA)
-
-    def merged_loads(self) -> set[str]:
-        log = read_or_empty(self.spark, self.loads_path, LOAD_LOG_SCHEMA)
-        return {r.load_id for r in log.select("load_id").distinct().collect()}
+        return self.rejected.read()
 
     def merge(self, load: DataFrame, load_id: str) -> bool:
         """Merge one load of feed rows; return False if it was merged before."""
-        if load_id in self.merged_loads():
+        if self.sales.has_load(load_id):
             return False
-        ensure_checkpoint_dir(self.spark)
         validated = validate_sales(load).persist()
         rejected = validated.where(F.col("reason").isNotNull()).withColumn("load_id", F.lit(load_id))
-        overwrite_partitions(rejected, self.quarantine_path, "load_id")
+        self.rejected.replace(rejected, [load_id])
         accepted = to_sales_rows(validated)
-        touched = accepted.select("sale_date").distinct()
-        existing = self.read().join(touched, "sale_date", "left_semi")
-        merged = latest_versions(existing.unionByName(accepted)).checkpoint()
-        overwrite_partitions(merged, self.data_path, "sale_date")
+        days = [str(r.sale_date) for r in accepted.select("sale_date").distinct().collect()]
+        self.sales.replace(latest_versions(self.sales.read(days).unionByName(accepted)), days, load_id)
         validated.unpersist()
-        log = self.spark.createDataFrame([(load_id, dt.datetime.now(dt.timezone.utc))], LOAD_LOG_SCHEMA)
-        log.write.mode("append").parquet(self.loads_path)
         return True
 
 
-def loads_by_period(raw: DataFrame, period: str = "quarter") -> DataFrame:
-    """Tag feed rows with the load they arrived in: the UTC ``period`` of ``loaded_at``."""
-    start = F.trunc(utc_date("loaded_at"), period)
-    return raw.withColumn("load_id", F.date_format(start, "yyyy-MM-dd"))
-
-
 def merge_loads(table: MergedSalesTable, raw: DataFrame, period: str = "quarter") -> MergedSalesTable:
-    """Merge the feed into ``table`` one load at a time, in loaded_at order."""
-    tagged = loads_by_period(raw, period)
-    ids = sorted(r.load_id for r in tagged.select("load_id").distinct().collect())
-    for load_id in ids:
-        table.merge(tagged.where(F.col("load_id") == load_id).drop("load_id"), load_id)
+    """Merge the feed into ``table`` in loaded_at order, one load per UTC ``period`` of ``loaded_at``."""
+    periods = raw.select(F.trunc(utc_date("loaded_at"), period).alias("start")).distinct().collect()
+    starts = sorted(r.start for r in periods)
+    edges = [dt.datetime.combine(day, dt.time(), dt.timezone.utc) for day in starts]
+    for i, start in enumerate(edges):
+        load = raw.where(F.col("loaded_at") >= F.lit(start))
+        if i + 1 < len(edges):
+            load = load.where(F.col("loaded_at") < F.lit(edges[i + 1]))
+        table.merge(load, starts[i].isoformat())
     return table

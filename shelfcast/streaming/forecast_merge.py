@@ -4,32 +4,39 @@ Each micro-batch of forecast rows is merged with the current table by series:
 the union is reduced with the same rule as the batch merge (latest
 ``issued_at``, then larger ``run_id``), so a run spread over several batches
 accumulates, a run older than the series' current one changes nothing, and
-replaying a batch gives the same table. The merged table is checkpointed
-before it replaces the old one.
+replaying a batch gives the same table. The table is kept by buckets of
+series, and a batch replaces only the buckets it touches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shelfcast.operators.forecast_feed import FEED_COLUMNS, FORECAST_FEED_SCHEMA, current_forecast
-from shelfcast.session import ensure_checkpoint_dir
-from shelfcast.sources.merge import read_or_empty
+from shelfcast.sources.snapshots import SnapshotTable, series_bucket
 from shelfcast.streaming.sales_ingest import feed_stream, run_stream
 
 
+BUCKET = T.StructField("bucket", T.IntegerType())
+
+
 class CurrentForecastTable:
+    """The current forecast of every series at ``path``."""
+
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        schema = T.StructType([FORECAST_FEED_SCHEMA[name] for name in FEED_COLUMNS] + [BUCKET])
+        self.table = SnapshotTable(spark, path, schema, BUCKET.name)
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, FORECAST_FEED_SCHEMA).select(*FEED_COLUMNS)
+        return self.table.read().select(*FEED_COLUMNS)
 
     def merge(self, rows: DataFrame) -> None:
-        ensure_checkpoint_dir(self.spark)
-        merged = current_forecast(self.read().unionByName(rows.select(*FEED_COLUMNS))).checkpoint()
-        merged.write.mode("overwrite").parquet(self.path)
+        """Add forecast rows and keep each series' latest run."""
+        buckets = [str(r.bucket) for r in rows.select(series_bucket().alias("bucket")).distinct().collect()]
+        known = self.table.read(buckets).select(*FEED_COLUMNS)
+        merged = current_forecast(known.unionByName(rows.select(*FEED_COLUMNS)))
+        self.table.replace(merged.withColumn(BUCKET.name, series_bucket()), buckets)
 
 
 def maintain_current_forecast(

@@ -7,12 +7,16 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from helpers import raw_frame, raw_row
 from shelfcast.operators import demand
+from shelfcast.operators.forecast_feed import FEED_COLUMNS, FORECAST_FEED_SCHEMA, current_forecast
 from shelfcast.sources import files
 from shelfcast.sources.merge import MergedSalesTable, latest_versions
 from shelfcast.sources.sales import SALES_SCHEMA, accepted_sales, load_sales
+from shelfcast.sources.snapshots import SnapshotTable
 from shelfcast.streaming.demand_state import maintain_demand_state
+from shelfcast.streaming.forecast_merge import maintain_current_forecast
 from shelfcast.streaming.sales_ingest import ingest_sales_stream
 
 T0 = dt.datetime(2025, 1, 2, 1, tzinfo=dt.timezone.utc)
@@ -54,6 +58,29 @@ def test_merging_a_load_again_changes_nothing(spark):
     assert _as_set(table.read()) == first
 
 
+@pytest.mark.parametrize("published", [0, 1])
+def test_a_merge_cut_off_leaves_the_table_and_can_be_repeated(spark, monkeypatch, published):
+    rows, path, done = _rows(), tempfile.mkdtemp(prefix="merge-"), []
+    table = MergedSalesTable(spark, path)
+    table.merge(raw_frame(spark, rows[:2]), "a")
+    before, publish = _as_set(table.read()), SnapshotTable._publish
+
+    def cut_off(self, *args):
+        if len(done) == published:
+            raise OSError("cut off")
+        publish(self, *args)
+        done.append(self)
+
+    monkeypatch.setattr(SnapshotTable, "_publish", cut_off)
+    with pytest.raises(OSError):
+        table.merge(raw_frame(spark, rows[2:]), "b")
+    monkeypatch.undo()
+    assert _as_set(table.read()) == before
+    assert MergedSalesTable(spark, path).merge(raw_frame(spark, rows[2:]), "b")
+    assert _as_set(table.read()) == _as_set(latest_versions(accepted_sales(raw_frame(spark, rows))))
+    assert table.quarantine().count() == 1
+
+
 def test_full_load_replaces_the_table(spark):
     base = tempfile.mkdtemp(prefix="load-")
     r1 = load_sales(spark, raw_frame(spark, _rows()), base, namespace="load_test")
@@ -102,3 +129,22 @@ def test_streaming_anomalies_are_revised_by_late_rows(spark):
         raw_row(d0 + dt.timedelta(days=2), 40, loaded=T0 + dt.timedelta(days=30))]))))
     assert _as_set(s.anomalies()) == _as_set(batch)
     assert s.daily().where("sale_date = '2025-01-03'").first().total_units == Decimal("50.00")
+
+
+def test_streamed_forecasts_equal_the_batch_merge(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+
+    def run(run_id, issued, product, days):
+        row = {"run_id": run_id, "issued_at": T0 + dt.timedelta(days=issued), "store_id": "S1", "product_id": product,
+               "product_name": "Dahi", "category": None}
+        return [tuple({**row, "forecast_date": dt.date(2025, 1, 3 + d), "forecast_units": float(run_id + d)}[name]
+                      for name in FORECAST_FEED_SCHEMA.names) for d in range(days)]
+
+    # A later run replaces the first; an older one that lands late changes nothing.
+    landings = [run(1, 0, "P1", 3) + run(1, 0, "P2", 2), run(3, 7, "P1", 2), run(2, 3, "P1", 3) + run(1, 0, "P2", 2)]
+    for rows in landings:
+        spark.createDataFrame(rows, FORECAST_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        table = maintain_current_forecast(spark, f"{base}/in", f"{base}/current", f"{base}/ckpt")
+    feed = spark.createDataFrame(sum(landings, []), FORECAST_FEED_SCHEMA).select(*FEED_COLUMNS)
+    expect = sorted(map(str, current_forecast(feed).collect()))
+    assert len(expect) == 4 and sorted(map(str, table.read().collect())) == expect
