@@ -88,7 +88,8 @@ def fit_languages(documents: DataFrame, training: Column, rows: int = TRAINING_R
     known = documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & training)
     share = known.groupBy("lang").agg((F.lit(float(rows)) / F.count("*")).alias("share"))
     place = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 24)) / F.lit(1 << 24)
-    texts = known.where(F.col("text").isNotNull()).select("doc_id", "lang", "text").join(share, "lang").where(place < F.col("share"))
+    # One row a language, of which the model holds far more; so no text is shuffled.
+    texts = known.where(F.col("text").isNotNull()).select("doc_id", "lang", "text").join(F.broadcast(share), "lang").where(place < F.col("share"))
     table = texts.select("doc_id", "lang", "text").toArrow()
     languages = sorted(set(table.column("lang").to_pylist()))
     profiles = np.zeros((len(languages), _TRIGRAMS))
