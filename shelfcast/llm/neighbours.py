@@ -3,7 +3,8 @@
 The trees are grown on a bounded sample of the vectors; then every vector is put into one leaf of
 each. A query walks all trees through one shared queue that always opens the leaf behind the nearest
 hyperplane next, until the leaves opened hold enough candidates. Queries and vectors meet leaf by
-leaf, and the candidates are ranked by their exact cosine in double precision.
+leaf, a large leaf in blocks that separate tasks compare, and the candidates are ranked by their exact
+cosine in double precision.
 
 Equal vectors are searched once, for their smallest ids stand for all. Vectors that are null, zero,
 of another length than most, or hold null or non-finite components take no part, nor do rows without
@@ -21,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.session import ensure_checkpoint_dir
+
 #: Vectors that the trees are grown on.
 SAMPLE_ROWS = 10_000
 TREES = 3
@@ -29,6 +32,8 @@ LEAF_ROWS = 80
 #: Vectors in the leaves that a query opens, as a share of all vectors; those in leaves of several trees count
 #: once for each. Vectors without any clusters need this much for a recall of 0.95.
 SEARCH_SHARE = 1.0
+#: Vectors of a leaf, and queries that open it, that a task is expected to compare at once.
+BLOCK_ROWS = 8192
 
 
 @dataclass
@@ -46,8 +51,7 @@ class Forest:
 
 def unit_rows(column: pa.Array) -> np.ndarray:
     """Vectors of an array column, scaled to length 1 in double precision."""
-    rows = np.array(column.to_pylist(), dtype=np.float64)
-    rows = rows.reshape(len(column), -1)
+    rows = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
     rows /= np.maximum(np.abs(rows).max(axis=1, keepdims=True, initial=0), 1e-300)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -102,9 +106,8 @@ def opened_leaves(forest: Forest, query: np.ndarray, share: float) -> list[int]:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    parts = F.transform("embedding", lambda x: x.cast("double"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), parts.alias("vector"))
+    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"))
     return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
 
 
@@ -113,6 +116,7 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 5, share: float =
 
     ``is_query`` picks the queries by their vec_id; all other rows are candidates, other queries too.
     """
+    ensure_checkpoint_dir(embeddings.sparkSession)
     usable = _usable(embeddings)
     size = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     usable = usable.where(F.size("vector") == (size["size"] if size else 0))
@@ -120,7 +124,8 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 5, share: float =
     # A query may be among the first k + 1 equals itself.
     ids = usable.dropDuplicates(["vec_id"]).withColumn("place", among_equals).where(F.col("place") <= k + 1)
     distinct = ids.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.array_sort(F.collect_list("vec_id")).alias("ids"))
-    n = size["count"] if size else 0
+    distinct = distinct.checkpoint()
+    n = distinct.count()
     place = F.pmod(F.xxhash64("first_id", F.lit("forest")), F.lit(1 << 24)) / F.lit(1 << 24)
     sample = distinct.where(place < min(1.0, SAMPLE_ROWS / max(1, n))).select("first_id", "vector").toArrow().sort_by("first_id")
     vectors = unit_rows(sample.column("vector").combine_chunks()) if len(sample) else np.zeros((0, size["size"] if size else 1))
@@ -155,9 +160,17 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 5, share: float =
     queries = usable.dropDuplicates(["vec_id"]).where(is_query).select(F.col("vec_id").alias("query_id"), "vector")
     queries = queries.join(distinct.select("vector", F.col("first_id").alias("asker")), "vector").select("query_id", "asker")
     askers = distinct.join(queries.select(F.col("asker").alias("first_id")).distinct(), "first_id", "left_semi")
-    index = distinct.mapInArrow(put, "leaf long, ids array<long>, vector array<double>")
-    asked = askers.select("first_id", "vector").mapInArrow(ask, "leaf long, asker long, vector array<double>")
-    found = asked.groupBy("leaf").cogroup(index.groupBy("leaf")).applyInArrow(rank, "asker long, vec_id long, score double")
+    kind = distinct.schema["vector"].dataType.simpleString()
+    index = distinct.mapInArrow(put, f"leaf long, ids array<long>, vector {kind}")
+    asked = askers.select("first_id", "vector").mapInArrow(ask, f"leaf long, asker long, vector {kind}")
+    # Every block of a leaf's vectors meets every block of the queries that open it.
+    held_blocks = 1 + n // (forest.leaves * BLOCK_ROWS)
+    asked_blocks = 1 + int(askers.count() * share / len(forest.normals)) // BLOCK_ROWS
+    each = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    index = index.withColumn("held", F.pmod(F.xxhash64("ids"), F.lit(held_blocks))).select("*", each(asked_blocks).alias("asked"))
+    asked = asked.withColumn("asked", F.pmod(F.xxhash64("asker"), F.lit(asked_blocks))).select("*", each(held_blocks).alias("held"))
+    tile = ["leaf", "held", "asked"]
+    found = asked.groupBy(*tile).cogroup(index.groupBy(*tile)).applyInArrow(rank, "asker long, vec_id long, score double")
     found = found.groupBy("asker", "vec_id").agg(F.max("score").alias("score"))
     order = [F.desc("score"), "vec_id"]
     found = found.withColumn("place", F.row_number().over(Window.partitionBy("asker").orderBy(*order))).where(F.col("place") <= k + 1)

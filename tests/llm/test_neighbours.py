@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from shelfcast.llm import neighbours
 from shelfcast.llm.neighbours import nearest
 
 
@@ -43,3 +44,12 @@ def test_few_and_no_vectors(spark):
     got = [(r.query_id, r.rank, r.vec_id, round(r.score, 6)) for r in nearest(table, F.col("vec_id") % 50 == 0).orderBy("rank").collect()]
     assert got == [(0, 1, 9, 0.707107), (0, 2, 7, 0.0)]
     assert nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_blocks_of_a_leaf_give_the_same_neighbours(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    table = spark.createDataFrame([(i, draw.normal(size=6).tolist()) for i in range(600)], "vec_id long, embedding array<double>")
+    find = lambda: sorted((r.query_id, r.rank, r.vec_id, round(r.score, 12)) for r in nearest(table, F.col("vec_id") % 50 == 0).collect())
+    whole = find()
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 3)
+    assert len(whole) == 60 and find() == whole
