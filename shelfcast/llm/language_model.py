@@ -2,11 +2,14 @@
 
 Words are spelled sign by sign. Each context of up to six preceding signs is a restaurant of a
 Chinese restaurant process whose parent is the context without its farthest sign; the root's parent
-spreads evenly over all bytes. The counts come from all training documents; Gibbs sampling seats them
-at tables, and the predictive probabilities of several seatings are averaged. Signs that make up less
-than one in 2**24 of the corpus in their context are seated in the parent restaurant instead, so the
-model has a bounded size however large the corpus. A word ends with a space and a text with an end
-sign, so a text's probability is that of its words.
+spreads evenly over all bytes. Every count of the training documents is kept; Gibbs sampling seats them
+at tables, and the predictive probabilities of several seatings are averaged. A word ends with a space
+and a text with an end sign, so a text's probability is that of its words.
+
+Restaurants grow with the corpus, so they are seated in blocks by the nearest three signs of their
+context, where parents and children meet. Each portion of the texts sends a block its distinct signs in
+context and gets their probabilities back, but for the share of the parents above: contexts of two
+signs or fewer are of bounded number, so they are seated once, from the tables that all blocks send up.
 
 The base needs the corpus count of every word, and words are without bound. Each document sends its
 distinct words, gathered by block of words, to the task that counts that block, which returns sums.
@@ -28,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.text_arrays import LOWER, NOT_SPACE, TextSlice, split_words, text_slices
+from shelfcast.llm.text_arrays import LOWER, NOT_SPACE, TextSlice, mix, split_words, text_slices
 from shelfcast.session import ensure_checkpoint_dir, shuffle_partitions
 
 #: Discount and strength of every restaurant.
@@ -41,8 +44,8 @@ BURN_IN = 4
 SAMPLE_ROWS = 2_000
 #: Preceding signs of the longest context, each as one of 64 classes.
 ORDER = 6
-#: A sign counts as one in its context if it makes up this share of the corpus at least.
-LEAST_SHARE = 2.0**-24
+#: Contexts of so many signs or more are seated in blocks.
+NEAR = 3
 #: Bytes of text that a task gathers counts from before it hands them on.
 PORTION_BYTES = 6 << 20
 _SPACE, _END = 0x20, 0x0A
@@ -100,11 +103,11 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _counts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of signs in context (kind 0), of frequent words (1), and of texts and words (2), by portion."""
+    """Counts of signs in short context (kind 0), of frequent words (1), and of texts and words (2), by portion."""
     for batch in _portions(batches):
         found, words_seen, n_words = [], np.zeros(len(frequent), np.int64), 0
         for part in text_slices(batch.column("text")):
-            found.append(np.unique(_signs(part)[0], return_counts=True))
+            found.append(np.unique(_parent(_signs(part)[0], NEAR - 1), return_counts=True))
             words = split_words(part, NOT_SPACE)
             at, known = _look_up(frequent, words.hashes)
             words_seen += np.bincount(at[known], minlength=len(frequent))
@@ -136,17 +139,20 @@ def _seat(counts: np.ndarray, chance: np.ndarray, tables_in_restaurant: np.ndarr
     """
     tables = np.minimum(counts, 1)
     seated = tables.copy()
-    while (seated < counts).any():
-        group = np.minimum(counts - seated, np.maximum(1, seated // 2))
-        opening = (STRENGTH + DISCOUNT * (tables_in_restaurant + tables)) * chance
-        joining = np.maximum(seated - DISCOUNT * tables, 1e-12)
-        tables = tables + draw.binomial(group, opening / (opening + joining))
-        seated = seated + group
+    left = np.flatnonzero(seated < counts)
+    while len(left):
+        now, taken = seated[left], tables[left]
+        group = np.minimum(counts[left] - now, np.maximum(1, now // 2))
+        opening = (STRENGTH + DISCOUNT * (tables_in_restaurant[left] + taken)) * chance[left]
+        joining = np.maximum(now - DISCOUNT * taken, 1e-12)
+        tables[left] = taken + draw.binomial(group, opening / (opening + joining))
+        seated[left] = now + group
+        left = left[seated[left] < counts[left]]
     return tables
 
 
 class Level(NamedTuple):
-    """Restaurants of one context length: their dishes' log10 chances, and the weight of their parents."""
+    """Restaurants of one context length: their dishes' own chances, and the weight of their parents."""
 
     cells: np.ndarray
     chances: np.ndarray
@@ -159,64 +165,129 @@ def _parent(cells: np.ndarray, order: int) -> np.ndarray:
     return (cells >> 8 & ((1 << 6 * order) - 1)) << 8 | cells & 255
 
 
-def fit_model(cells: np.ndarray, counts: np.ndarray, seed: int = 3) -> list[Level]:
-    """The levels of the model, longest contexts first, from counts by context * 256 + sign."""
+def seat_levels(cells: np.ndarray, counts: np.ndarray, order: int, above: list[Level], seed: int = 3) -> tuple[list[Level], np.ndarray, np.ndarray]:
+    """The levels from contexts of ``order`` signs down to those that ``above`` has, from counts by context * 256 + sign.
+
+    Also returns the dishes of the shortest contexts seated here, and the tables that they take.
+    """
     draw = np.random.default_rng(seed)
-    least = counts.sum() * LEAST_SHARE
-    names, direct, waiting = [], [], _merge(cells, counts)
-    for order in range(ORDER, -1, -1):
-        stays = (waiting[1] >= least) | (order == 0)
-        held = (waiting[0][stays], waiting[1][stays])
-        above = names[-1] if names else np.empty(0, np.int64)
-        # Children send at least one customer, whose dish must be on the menu here.
-        names_here, direct_here = _merge(np.concatenate([held[0], _parent(above, order)]), np.concatenate([held[1], np.zeros(len(above), np.int64)]))
-        names.append(names_here)
-        direct.append(direct_here)
-        waiting = _merge(_parent(waiting[0][~stays], max(0, order - 1)), waiting[1][~stays])
+    own, direct = _merge(cells, counts)
+    names = [own]
+    for shorter in range(order - 1, len(above) - 1, -1):
+        names.append(np.unique(_parent(names[-1], shorter)))
+    last = len(names) - 1
     places = [np.unique(own >> 8, return_inverse=True) for own in names]
-    parents = [np.searchsorted(names[k + 1], _parent(names[k], ORDER - k - 1)) for k in range(ORDER)]
+    parents = [np.searchsorted(names[k + 1], _parent(names[k], order - k - 1)) for k in range(last)]
+    base = sign_chances(above, _parent(names[-1], max(0, len(above) - 1)), len(above) - 1)
     tables = [np.zeros(len(own), np.int64) for own in names]
     chances = [np.full(len(own), 1 / 256) for own in names]
     totals, weights = [np.zeros(len(own)) for own in names], [np.zeros(len(own)) for own, _ in places]
     for sweep in range(SWEEPS):
-        customers = direct[0]
-        seated = []
+        customers, seated = direct, []
         for k, (contexts, at) in enumerate(places):
-            above = chances[k + 1][parents[k]] if k < ORDER else np.full(len(names[k]), 1 / 256)
+            parent = chances[k + 1][parents[k]] if k < last else base
             others = np.bincount(at, tables[k], len(contexts))[at] - tables[k]
-            tables[k] = _seat(customers, above, others, draw)
+            tables[k] = _seat(customers, parent, others, draw)
             seated.append(customers)
-            if k < ORDER:
-                customers = direct[k + 1] + np.bincount(parents[k], tables[k], len(names[k + 1])).astype(np.int64)
-        for k in range(ORDER, -1, -1):
+            if k < last:
+                customers = np.bincount(parents[k], tables[k], len(names[k + 1])).astype(np.int64)
+        shares = np.zeros(len(base))
+        for k in range(last, -1, -1):
             contexts, at = places[k]
-            above = chances[k + 1][parents[k]] if k < ORDER else np.full(len(names[k]), 1 / 256)
+            parent, share = (chances[k + 1][parents[k]], shares[parents[k]]) if k < last else (base, shares)
             size = STRENGTH + np.bincount(at, seated[k], len(contexts))
             weight = (STRENGTH + DISCOUNT * np.bincount(at, tables[k], len(contexts))) / size
-            chances[k] = np.maximum(seated[k] - DISCOUNT * tables[k], 0) / size[at] + weight[at] * above
+            dish = np.maximum(seated[k] - DISCOUNT * tables[k], 0) / size[at]
+            chances[k], shares = dish + weight[at] * parent, dish + weight[at] * share
             if sweep >= BURN_IN:
-                totals[k] += chances[k] / (SWEEPS - BURN_IN)
+                totals[k] += shares / (SWEEPS - BURN_IN)
                 weights[k] += weight / (SWEEPS - BURN_IN)
-    logs = lambda x: np.log10(np.maximum(x, 1e-300)).astype(np.float32)
-    return [Level(own, logs(total), contexts, logs(weight)) for own, total, (contexts, _), weight in zip(names, totals, places, weights)]
+    levels = [Level(own, total, contexts, weight) for own, total, (contexts, _), weight in zip(names, totals, places, weights)]
+    return levels, names[-1], tables[-1]
+
+
+def fit_model(cells: np.ndarray, counts: np.ndarray, order: int = ORDER) -> list[Level]:
+    """All levels of the model, longest contexts first, from counts by context * 256 + sign."""
+    return seat_levels(cells, counts, order, [])[0]
+
+
+def level_chances(levels: list[Level], cells: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """What ``levels`` give to signs in contexts of ``order`` signs, and the weight of what lies above them."""
+    own, rest, found = np.zeros(len(cells)), np.ones(len(cells)), np.zeros(len(cells), bool)
+    for k, level in enumerate(levels):
+        here = _parent(cells, order - k)
+        at, known = _look_up(level.cells, here)
+        new = known & ~found
+        own[new] = rest[new] * level.chances[at[new]]
+        found |= known
+        at, known = _look_up(level.contexts, here >> 8)
+        rest[known] *= level.weights[at[known]]
+    return own, rest
+
+
+def sign_chances(model: list[Level], cells: np.ndarray, order: int) -> np.ndarray:
+    """Probability of signs in contexts of ``order`` signs; a sign new to a context is judged by the parent."""
+    own, rest = level_chances(model, cells, order)
+    return own + rest / 256
 
 
 def log_chances(model: list[Level], cells: np.ndarray) -> np.ndarray:
-    """Log10 probability of signs in context; a sign new to a context is judged by the parent."""
-    distinct, where = np.unique(cells, return_inverse=True)
-    out = np.zeros(len(distinct))
-    left = np.arange(len(distinct))
-    for k, level in enumerate(model):
-        own = _parent(distinct[left], ORDER - k)
-        at, known = _look_up(level.cells, own)
-        if known.any():
-            out[left[known]] += level.chances[at[known]]
-        left, own = left[~known], own[~known] >> 8
-        at, known = _look_up(level.contexts, own)
-        if known.any():
-            out[left[known]] += level.weights[at[known]]
-    out[left] -= np.log10(256)
-    return out[where]
+    """Log10 probability of signs in the longest contexts."""
+    return np.log10(sign_chances(model, cells, ORDER))
+
+
+def _distinct_signs(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct signs in context of a slice, which of them each sign is, and the text of each sign."""
+    cells, text = _signs(part)
+    names, at = np.unique(cells, return_inverse=True)
+    return names, at.astype(np.int32), text.astype(np.int32)
+
+
+def _blocks_of(cells: np.ndarray, blocks: int) -> np.ndarray:
+    """The block that seats each sign in context, by the nearest signs."""
+    return (mix((cells >> 8 & ((1 << 6 * NEAR) - 1)).astype(np.uint64)) % np.uint64(blocks)).astype(np.int64)
+
+
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+
+
+def _seat_blocks(texts: DataFrame, above: list[Level], blocks: int) -> DataFrame:
+    """Per portion and block, the chances of the portion's signs in context; a block's first row has the tables it sends up."""
+
+    def send(group: pa.Table) -> pa.Table:
+        training, found = group.column("training").to_numpy(), []
+        for part in text_slices(group.column("text")):
+            names, at, text = _distinct_signs(part)
+            found.append((names, np.bincount(at, training[part.first : part.last][text], len(names))))
+        cells, counts = _merge(*(np.concatenate(x) for x in zip(*found)))
+        out = pa.Table.from_batches([_by_block(_blocks_of(cells, blocks), blocks, {"cells": cells, "n": counts})])
+        return out.append_column("portion", pa.array(np.full(blocks, group["portion"][0].as_py())))
+
+    def seat(group: pa.Table) -> pa.Table:
+        cells, counts = _values(group, "cells", "n")
+        names, at = np.unique(cells, return_inverse=True)
+        n = np.bincount(at, counts, len(names)).astype(np.int64)
+        levels, dishes, tables = seat_levels(names[n > 0], n[n > 0], ORDER, above, group["block"][0].as_py())
+        own, rest = (x.astype(np.float32)[at] for x in level_chances(levels, names, ORDER))
+        bounds = np.concatenate([[0], np.cumsum(group["cells"].combine_chunks().value_lengths().to_numpy())])
+        up, n_up = _merge(_parent(dishes, NEAR - 1), tables)
+        first = np.minimum(np.arange(len(group) + 1), 1) * len(up)
+        return pa.table({
+            "portion": group["portion"], "block": group["block"], "own": _lists(own, bounds), "rest": _lists(rest, bounds),
+            "up": _lists(up, first), "n_up": _lists(n_up, first),
+        })
+
+    sent = texts.select("portion", "training", "text").groupBy("portion").applyInArrow(send, "block int, cells array<long>, n array<long>, portion long")
+    kinds = "portion long, block int, own array<float>, rest array<float>, up array<long>, n_up array<long>"
+    return sent.groupBy("block").applyInArrow(seat, kinds).checkpoint()
+
+
+def _sent_up(seated: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Tables that all blocks send up, summed by dish; the short contexts bound their number."""
+    pairs = seated.where(F.size("up") > 0).select(F.explode(F.arrays_zip("up", "n_up")).alias("x"))
+    table = pairs.groupBy("x.up").agg(F.sum("x.n_up").alias("n")).toArrow()
+    return table.column("up").to_numpy(), table.column("n").to_numpy()
 
 
 def _pack(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, blocks: int) -> Iterator[pa.RecordBatch]:
@@ -256,9 +327,9 @@ def _values(table: pa.Table, *names: str) -> list[np.ndarray]:
     return [table.column(name).combine_chunks().flatten().to_numpy() for name in names]
 
 
-def _frequent_words(documents: DataFrame) -> np.ndarray:
+def _frequent_words(documents: DataFrame, n_documents: int) -> np.ndarray:
     """Hashes of the words that a sample has in a hundredth of its documents or more."""
-    share = min(1.0, SAMPLE_ROWS / max(1, documents.count()))
+    share = min(1.0, SAMPLE_ROWS / max(1, n_documents))
     sample = documents.where(F.pmod("row", F.lit(1 << 24)) < int(share * (1 << 24))).select("text").toArrow()
     if not len(sample):
         return np.empty(0, np.uint64)
@@ -272,25 +343,28 @@ def _frequent_words(documents: DataFrame) -> np.ndarray:
     return names[n >= max(3, len(sample) / 100)]
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: list[Level], frequent: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _score(texts: pa.Table, seated: pa.Table, above: list[Level], blocks: int, frequent: np.ndarray, counts: np.ndarray) -> pa.Table:
     """Model score of each text, its number of words, and the base's sums over its frequent words."""
+    parts = [(part, *_distinct_signs(part)) for part in text_slices(texts.column("text"))]
+    names = np.unique(np.concatenate([distinct for _, distinct, _, _ in parts]))
+    own, rest = np.empty((2, len(names)))
+    # The blocks' answers follow the order in which the signs were sent.
+    order = np.argsort(_blocks_of(names, blocks), kind="stable")
+    own[order], rest[order] = _values(seated.sort_by("block"), "own", "rest")
+    chances = np.log10(own + rest * sign_chances(above, _parent(names, NEAR - 1), NEAR - 1))
     logs = np.log10(counts + 1.0)
-    for batch in batches:
-        found = []
-        for part in text_slices(batch.column("text")):
-            n = part.last - part.first
-            cells, text = _signs(part)
-            words = split_words(part, NOT_SPACE)
-            sizes = np.diff(words.bounds)
-            at, known = _look_up(frequent, words.hashes)
-            owner = np.repeat(np.arange(n), sizes)[known]
-            at = at[known]
-            found.append((np.bincount(text, log_chances(model, cells), n).astype(float), sizes, np.bincount(owner, logs[at], n).astype(float), np.bincount(owner, counts[at] > 0, n).astype(np.int64), sizes - np.bincount(owner, minlength=n)))
-        columns = [pa.array(np.concatenate(x)) for x in zip(*found)] if found else [pa.array([], t) for t in (pa.float64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("row"), batch.column("doc_id"), batch.column("training"), *columns],
-            ["row", "doc_id", "training", "score", "n_words", "logs", "known", "n_rare"],
-        )
+    found = []
+    for part, distinct, where, text in parts:
+        n = part.last - part.first
+        words = split_words(part, NOT_SPACE)
+        sizes = np.diff(words.bounds)
+        at, known = _look_up(frequent, words.hashes)
+        owner = np.repeat(np.arange(n), sizes)[known]
+        at = at[known]
+        score = np.bincount(text, chances[np.searchsorted(names, distinct)][where], n)
+        found.append((score, sizes, np.bincount(owner, logs[at], n).astype(float), np.bincount(owner, counts[at] > 0, n).astype(np.int64), sizes - np.bincount(owner, minlength=n)))
+    columns = dict(zip(("score", "n_words", "logs", "known", "n_rare"), (np.concatenate(x) for x in zip(*found))))
+    return pa.table({name: texts[name] for name in ("row", "doc_id", "training")} | columns)
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
@@ -300,18 +374,21 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
-    blocks = shuffle_partitions(spark)
+    n_documents, n_bytes = documents.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    portions = 1 + n_bytes // PORTION_BYTES
+    blocks = max(shuffle_partitions(spark), portions)
     texts = documents.select(
         F.xxhash64("doc_id", "text").alias("row"),
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(training, F.lit(True)).alias("training"),
         F.coalesce("text", F.lit("")).alias("text"),
-    )
-    frequent = _frequent_words(texts)
+    ).withColumn("portion", F.pmod("row", F.lit(portions)))
+    frequent = _frequent_words(texts, n_documents)
     counted = texts.where("training").select("text").mapInArrow(partial(_counts, frequent=frequent), "kind int, key long, n long")
     table = counted.groupBy("kind", "key").agg(F.sum("n").alias("n")).toArrow()
     kind, key, n = (table.column(name).to_numpy() for name in ("kind", "key", "n"))
-    model = fit_model(key[kind == 0], n[kind == 0])
+    seated = _seat_blocks(texts, fit_model(key[kind == 0], n[kind == 0], NEAR - 1), blocks)
+    above = fit_model(*_sent_up(seated), NEAR - 1)
     counts, totals = np.zeros(len(frequent), np.int64), np.zeros(2, np.int64)
     counts[key[kind == 1]], totals[key[kind == 2]] = n[kind == 1], n[kind == 2]
     n_texts, train_tokens = int(totals[0]), int(totals.sum())
@@ -343,9 +420,11 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     rare_distinct = rare.where("row is null").agg(F.coalesce(F.sum("rare_n"), F.lit(0))).first()[0]
     distinct = rare_distinct + int((counts > 0).sum()) + (n_texts > 0)
 
-    scored = texts.mapInArrow(
-        partial(_score, model=model, frequent=frequent, counts=counts),
-        "row long, doc_id long, training boolean, score double, n_words long, logs double, known long, n_rare long",
+    def score(group: pa.Table, chances: pa.Table) -> pa.Table:
+        return _score(group, chances, above, blocks, frequent, counts)
+
+    scored = texts.groupBy("portion").cogroup(seated.select("portion", "block", "own", "rest").groupBy("portion")).applyInArrow(
+        score, "row long, doc_id long, training boolean, score double, n_words long, logs double, known long, n_rare long"
     )
     joined = scored.join(rare.where("row is not null"), "row", "left")
     # Rows that repeat both doc_id and text have all sent their rarer words.

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from shelfcast.llm import language_model
 from shelfcast.llm.language_model import fit_model, log_chances, score_texts
 
 
@@ -56,3 +57,19 @@ def test_each_context_is_a_distribution():
         assert abs((10.0 ** log_chances(model, context * 256 + np.arange(256))).sum() - 1) < 1e-3
     often = log_chances(fit_model(np.array([97, 98]), np.array([900_000, 100_000])), np.array([97]))
     assert abs(10 ** often[0] - 0.9) < 0.01
+
+
+def test_a_rare_sign_counts_the_same_in_any_corpus():
+    rare, common = 0x123456 << 8 | 97, 0x654321 << 8 | 98
+    for others in (100, 10**6, 10**10):
+        model = fit_model(np.array([rare, common]), np.array([20, others]))
+        assert 10 ** log_chances(model, np.array([rare]))[0] > 0.9
+
+
+def test_portions_and_blocks_do_not_change_scores(spark, monkeypatch):
+    table = spark.createDataFrame(make_documents(), "doc_id long, text string").where("doc_id < 300 and doc_id != 10")
+    scores = lambda: {row.doc_id: row.score for row in score_texts(table, F.col("doc_id") % 7 != 2).collect()}
+    whole = scores()
+    monkeypatch.setattr(language_model, "PORTION_BYTES", 2000)
+    parts = scores()
+    assert whole.keys() == parts.keys() and all(abs(parts[i] - whole[i]) < 1 + 0.03 * abs(whole[i]) for i in whole)
