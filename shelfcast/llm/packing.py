@@ -2,12 +2,12 @@
 
 Documents are dealt by a hash of their doc_id to packing groups of bounded size, and each group packs
 its own sequences, longest documents first. A document goes to the fullest sequence that still holds
-it, unless that one already has a copy of it or its even share of the document's source; then the
+it, unless that one already has a near duplicate of it or its even share of the document's source; then the
 next fuller ones are tried in turn. Two bitmaps per sequence tell this. If none fits, a new one opens.
 
 Every word is placed: a document longer than a sequence fills sequences of its own, and its rest is
 packed like any other. A null or wordless text has length 0 and still gets a place. Repeated rows are
-copies of each other. A null source is a source of its own; rows without a doc_id share one group by
+near duplicates of each other. A null source is a source of its own; rows without a doc_id share one group by
 their text's hash. Other columns are ignored.
 """
 
@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.ngram_join import similarity_groups
+
 #: Words of a training sequence.
 CAPACITY = 4096
 #: Documents expected in a packing group.
@@ -94,17 +96,23 @@ def _pack_group(table: pa.Table, capacity: int) -> pa.Table:
 def pack_documents(documents: DataFrame, capacity: int = CAPACITY, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
     """Places of all documents: sequence_id, slot in it, doc_id, first_word of the piece and its n_words.
 
-    Documents with equal texts, but for case, are copies of each other.
+    Documents of one similarity group, and wordless ones with equal texts, are kept out of each other's sequences.
     """
     groups = max(1, -(-documents.count() // group_documents))
     copy = F.coalesce(F.xxhash64(F.lower("text")), F.lit(0))
+    # Every distinct row is compared under a key of its own, also if its doc_id is missing or repeated.
+    key = F.xxhash64("doc_id", F.lower("text"))
+    alike = similarity_groups(documents.select(key.alias("doc_id"), F.lower("text").alias("text")))
+    alike = alike.where("n_shingles > 0").groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("component_id"))
     sized = documents.select(
+        key.alias("key"),
         F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), copy)), F.lit(groups)).alias("group"),
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("n_words"),
         F.xxhash64("source").alias("source"),
-        copy.alias("cluster"),
+        copy.alias("copy"),
     )
+    sized = sized.join(alike, "key", "left").withColumn("cluster", F.coalesce("component_id", "copy")).drop("key", "copy", "component_id")
 
     def places(group: pa.Table) -> pa.Table:
         return _pack_group(group, capacity)

@@ -60,3 +60,13 @@ def test_every_word_has_one_place(spark):
                 at += n
             assert at == len((text or "").split())
     assert pack_documents(table.limit(0)).count() == 0
+
+
+def test_near_duplicates_never_share_a_sequence(spark):
+    words = [f"w{k}" for k in range(40)]
+    rows = [(i if i % 5 else None, " ".join(words[:-1] + [f"end{i}"]), str(i)) for i in range(20)]
+    rows += [(100 + i, " ".join(f"x{i}y{k}" for k in range(40)), str(i)) for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    places = pack_documents(table, capacity=100).collect()
+    alike = Counter(row.sequence_id for row in places if (row.doc_id or 0) < 100)
+    assert len(places) == 40 and sum(alike.values()) == 20 and max(alike.values()) == 1
