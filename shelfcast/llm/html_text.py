@@ -7,7 +7,8 @@ zero, and nothing below a dropped node stays, so no choice contradicts another.
 
 Text blocks end where a block element starts or ends. Character references are decoded, white space
 inside a block becomes one space, and blocks are joined by a line break. Unclosed and stray tags are
-read as browsers do in the common cases. A null or empty page has an empty text. Every row is handled
+read as browsers do in the common cases: a head ends where something else than its own elements starts,
+and a page without a body has one all the same. A null or empty page has an empty text. Every row is handled
 by itself; other columns are ignored.
 """
 
@@ -39,6 +40,8 @@ BLOCKS = (
 UNSEEN = "button canvas head iframe input noscript object option script select style svg template textarea title".split()
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title noscript iframe template".split())
+#: Elements that leave a head open.
+IN_HEAD = set("base head link meta noscript script style template title".split())
 #: A start tag closes these open elements, if they are nearer than a container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = {"ul", "ol", "dl", "table", "menu", "body", "html", "div", "section", "article"}
@@ -89,6 +92,8 @@ def parse_page(source: str) -> Page:
     while at < end:
         token = _TOKEN.search(source, at)
         stop = token.start() if token else end
+        if unseen == "head" and source[at:stop].strip():
+            unseen = ""
         if stop > at and not unseen:
             pieces.append(source[at:stop])
             links += (stop - at) * (link > 0)
@@ -98,7 +103,9 @@ def parse_page(source: str) -> Page:
         start, attributes, close = token.groups()
         if start:
             tag = start.lower()
-            if unseen:
+            if unseen == "head" and tag not in IN_HEAD:
+                unseen = ""
+            if unseen and not (unseen == "head" and tag in RAW):
                 continue
             if tag in RAW:
                 found = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
@@ -114,6 +121,13 @@ def parse_page(source: str) -> Page:
                         del open_tags[depth:]
                     elif name in CONTAINERS:
                         break
+                if len(parents) == 1:
+                    if tag not in ("html", "body"):
+                        parents.append(0)
+                        marks.append((_KINDS["body"], False, False))
+                        names.append("")
+                        open_tags.append(("body", 1))
+                    blocks[:] = [(1, text, linked) for _, text, linked in blocks]
                 if tag not in VOID:
                     words = " ".join(_NAMES.findall(attributes)).lower() if attributes else ""
                     parents.append(open_tags[-1][1])
@@ -133,7 +147,10 @@ def parse_page(source: str) -> Page:
                 link = 0
             elif tag in _BLOCKS:
                 flush()
+                # What follows the end of the body still belongs to it.
                 for depth in range(len(open_tags) - 1, 0, -1):
+                    if tag in ("html", "body"):
+                        break
                     if open_tags[depth][0] == tag:
                         del open_tags[depth:]
                         break
