@@ -1,8 +1,9 @@
 """Find secrets such as keys and access tokens in texts, with a random forest that discards look-alikes.
 
-A pattern lists candidates: runs of at least 16 key characters with a digit. What each looks like
-and which words stand around it decide whether it is a secret or a checksum, an address, a version or
-a number. All of it is DataFrame work.
+A pattern lists candidates: whole private key blocks, passwords in connection URLs, any value assigned
+to a word such as password or token, and runs of at least 16 key characters with a digit. What each
+looks like and which words stand around it decide whether it is a secret or a checksum, an address, a
+placeholder or a number. All of it is DataFrame work.
 
 A null or empty text has no candidates. Equal secrets of a text give one finding each, numbered by
 ``position``; repeated rows give repeated findings. Other columns are ignored.
@@ -17,9 +18,25 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+_KEY_RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+#: A private key from its first line to its last, or as far as its lines go.
+_KEY_BLOCK = (
+    r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+){0,99}-----END [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----|(?:\s{1,9}[A-Za-z0-9+/=]{16,}+)*+)"
+)
+_URL_PASSWORD = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@]{3,}+(?=@)"
+#: What stands before a value that is assigned to a secret word; the short look back comes first, as it rules out most places.
+_ASSIGNED = (
+    r"(?<=[=:>]\s{0,2}[\"'`]?)(?<=(?i:passw(?:or)?d|passphrase|pwd|secret|token|credentials?|(?:api|access|secret|auth)[_-]?key)"
+    r"[\"'`]?\s{0,2}(?:=>|:=|=|:)\s{0,2}"
+)
+CANDIDATE = "|".join([
+    _KEY_BLOCK, _URL_PASSWORD, *(rf"{_ASSIGNED}{q})[^{q}\r\n]{{4,200}}+(?={q})" for q in "\"'`"), rf"{_ASSIGNED})[^\s\"'`<>,;(){{}}\[\]]{{6,}}+", _KEY_RUN,
+])
 #: Characters kept on either side of a candidate.
 CONTEXT = 60
+#: Neighbouring pieces of text that fill the context, as a candidate has three characters at least.
+_PIECES = 2 * CONTEXT // 3 + 1
 THRESHOLD = 0.5
 MASK = "[secret]"
 
@@ -38,6 +55,7 @@ HARMLESS_WORDS = "commit|revision|checksum|digest|sha-?[0-9]|md5|hash|uuid|guid|
 FEATURES = [
     "length", "distinct_share", "digit_share", "upper_share", "symbol_share", "transitions", "hex_only",
     "dictionary_share", "in_path", "assigned", "quoted", "secret_word", "harmless_word", "secret_after",
+    "key_block", "url_password", "after_colon", "code",
 ]
 
 
@@ -45,15 +63,21 @@ def candidates(documents: DataFrame) -> DataFrame:
     """One row per candidate: doc_id, position (from 0), candidate and the text before and after it."""
     texts = documents.select("doc_id", "text", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"))
     texts = texts.where(F.size("found") > 0).withColumn("between", F.split("text", CANDIDATE, -1))
-    # The pieces around a candidate are cut short before they leave the document's row.
-    around = F.transform("between", lambda piece: F.struct(F.right(piece, F.lit(CONTEXT)).alias("before"), F.left(piece, F.lit(CONTEXT)).alias("after")))
-    rows = texts.select("doc_id", "found", around.alias("around")).select("doc_id", "around", F.posexplode("found"))
+    # The text in pieces, every second one a candidate; they are cut short before they leave the document's row.
+    cut = lambda side: F.flatten(F.transform("between", lambda piece, i: F.array(
+        side(piece, F.lit(CONTEXT)), side(F.coalesce(F.get("found", i), F.lit("")), F.lit(CONTEXT))
+    )))
+    rows = texts.select("doc_id", "found", cut(F.right).alias("ends"), cut(F.left).alias("starts"))
+    rows = rows.select("doc_id", "ends", "starts", F.posexplode("found"))
+    first = F.greatest(F.lit(1), 2 * F.col("pos") + 2 - _PIECES)
+    before = F.array_join(F.slice("ends", first, 2 * F.col("pos") + 2 - first), "")
+    after = F.array_join(F.slice("starts", 2 * F.col("pos") + 3, F.lit(_PIECES)), "")
     return rows.select(
         "doc_id",
         F.col("pos").alias("position"),
         F.col("col").alias("candidate"),
-        F.col("around")[F.col("pos")]["before"].alias("before"),
-        F.col("around")[F.col("pos") + 1]["after"].alias("after"),
+        F.right(before, F.lit(CONTEXT)).alias("before"),
+        F.left(after, F.lit(CONTEXT)).alias("after"),
     )
 
 
@@ -82,6 +106,10 @@ def with_features(found: DataFrame) -> DataFrame:
         "secret_word": _flag("before", rf"({SECRET_WORDS})[^\s]*(\s+[^\s]+)?\s*[^\s]*$"),
         "harmless_word": _flag("before", rf"({HARMLESS_WORDS})[^\s]*(\s+[^\s]+)?\s*[^\s]*$"),
         "secret_after": _flag("after", rf"^[^\s]*\s+({SECRET_WORDS})"),
+        "key_block": _flag("candidate", "^-----begin "),
+        "url_password": F.least(_flag("before", r"://[^\s/:@]*:$"), _flag("after", "^@")),
+        "after_colon": _flag("before", r":\s+$"),
+        "code": _flag("candidate", r"^[$%]|^[a-z_]+\.[a-z_.]+$|^(null|none|true|false|undefined|required|optional|string)$|^[*.x]+$"),
     }
     return found.withColumns({k: v.cast("double") for k, v in features.items()})
 
@@ -99,7 +127,18 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     key = F.when(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2)) == 0, F.left(hexes, size)).otherwise(F.left(mixed, size))
     words = F.concat(F.lit("view_item_"), F.left(digits, F.lit(3)), F.lit("_update_list"))
     path = F.concat(F.lit("static/app/"), F.left(hexes, F.lit(12)), F.lit("/main"))
+    syllable = lambda k: F.element_at(F.array(*map(F.lit, ("bra", "vel", "tor", "min", "quo", "zan", "lu", "fri", "gos", "pem"))), (F.pmod(F.xxhash64("id", F.lit(k)), F.lit(10)) + 1).cast("int"))
+    word = F.concat(*map(syllable, (10, 11, 12)))
+    phrase = F.concat_ws(" ", word, F.concat(*map(syllable, (13, 14))), F.concat(*map(syllable, (15, 16, 17))))
+    short = F.concat(syllable(18), F.lit("!"), F.left(mixed, F.lit(6)), F.element_at(F.array(*map(F.lit, "#$%&")), (F.pmod("id", F.lit(4)) + 1).cast("int")))
+    block = F.concat(F.lit("-----BEGIN RSA PRIVATE KEY-----\n"), mixed, F.lit("\n"), mixed, F.lit("\n-----END RSA PRIVATE KEY-----"))
     templates = [
+        (1, short, 'password = "', '"'), (1, short, "password: ", ""), (1, short, "DB_PASSWORD=", ""), (1, word, "password=", ""),
+        (1, word, 'pwd = "', '"'), (1, phrase, 'passphrase: "', '"'), (1, phrase, "secret = '", "'"), (1, block, "", ""), (1, block, "key:\n", ""),
+        (1, short, "postgres://admin:", "@db.example/app"), (1, word, "mysql://root:", "@10.0.0.5:3306/shop"),
+        (0, word, "the secret: ", " and"), (0, word, "a token: ", " of"), (0, F.lit("your password here"), 'password = "', '"'),
+        (0, F.lit("Enter your password"), 'password: "', '"'), (0, F.lit("required"), "password: ", ""), (0, F.lit("config.password"), "password = ", ""),
+        (0, F.lit("request.token"), "token = ", ""), (0, F.lit("${PASSWORD}"), "password=", ""), (0, F.lit("********"), "password: ", ""), (0, F.lit("string"), "token: ", ""),
         (1, key, 'token = "', '"'), (1, key, "API_KEY=", ""), (1, key, "password: '", "'"), (1, key, "the access token is ", ""),
         (1, key, "Authorization: Bearer ", ""), (1, key, 'client_secret": "', '",'), (1, key, "aws_secret_access_key = ", ""),
         (1, key, 'auth_token="', '" for the secret store'), (0, F.left(hexes, F.lit(40)), "commit ", ""),
@@ -151,7 +190,17 @@ def mask_secrets(documents: DataFrame, scanner: PipelineModel) -> DataFrame:
     longest_first = F.array_sort(
         "_secrets", lambda a, b: F.coalesce(F.nullif(F.length(b) - F.length(a), F.lit(0)), F.when(a < b, -1).when(a > b, 1).otherwise(0))
     )
-    masked = F.aggregate(longest_first, F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
+    # A short password can also be part of an ordinary word, which stays.
+    whole = lambda secret: F.concat(
+        F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])")
+    )
+    masked = F.aggregate(
+        longest_first,
+        F.col("text"),
+        lambda text, secret: F.when(F.length(secret) < 16, F.regexp_replace(text, whole(secret), F.lit(MASK))).otherwise(
+            F.replace(text, secret, F.lit(MASK))
+        ),
+    )
     joined = documents.join(secrets, "doc_id", "left").withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType

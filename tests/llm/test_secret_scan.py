@@ -42,3 +42,32 @@ def test_masks_every_occurrence_and_keeps_all_rows(spark, scanner):
     masked = text.replace(key, secret_scan.MASK)
     want = [(1, masked, len(masked), "a")] * 2 + rows[2:]
     assert sorted(map(str, map(tuple, out.collect()))) == sorted(map(str, want))
+
+
+def test_finds_passwords_phrases_and_whole_key_blocks(spark, scanner):
+    lines = "\n".join(hashlib.sha512(str(i).encode()).hexdigest()[:64] for i in range(12))
+    block = f"-----BEGIN PRIVATE KEY-----\n{lines}\n-----END PRIVATE KEY-----"
+    secrets = {1: "tr!9xKw#", 2: "velvet kolibri zandmuur", 3: "h0rse&Qz", 4: block, 5: "gromvelquo"}
+    texts = [
+        (1, f'password = "{secrets[1]}" in the file'), (2, f'passphrase: "{secrets[2]}"'), (3, f"see postgres://shop:{secrets[3]}@db.example/main now"),
+        (4, f"my key\n{block}\nend"), (5, f"DB_PASSWORD={secrets[5]}\n"), (10, 'password = "your password here"'), (11, "password = config.password"),
+        (12, "the secret: patience and time"),
+    ]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {(row.doc_id, row.secret) for row in secret_scan.find_secrets(table, scanner).collect()} == set(secrets.items())
+
+
+def test_context_reaches_past_other_candidates(spark):
+    keys = [fake_key(i, 16) + "1" for i in range(3)]
+    text = f"start {keys[0]} {keys[1]} {keys[2]} stop"
+    rows = secret_scan.candidates(spark.createDataFrame([(1, text)], "doc_id long, text string")).orderBy("position").collect()
+    assert [row.candidate for row in rows] == keys
+    for row in rows:
+        at = text.index(row.candidate)
+        assert row.before == text[max(0, at - 60) : at] and row.after == text[at + 17 :][:60]
+
+
+def test_masking_a_short_password_leaves_longer_words(spark, scanner):
+    text = "DB_PASSWORD=gromvel\nthe gromvelins came, mysql://root:gromvel@10.0.0.5/shop"
+    (row,) = secret_scan.mask_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), scanner).collect()
+    assert row.text == "DB_PASSWORD=[secret]\nthe gromvelins came, mysql://root:[secret]@10.0.0.5/shop"
