@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontamination, html_text, language_id, language_model, neighbours, ngram_join, packing, quality, secret_scan, toxicity
+from shelfcast.llm import (
+    conversation_repair, decontamination, html_text, language_id, language_model, neighbours, ngram_join, packing, quality,
+    secret_scan, source_mix, toxicity,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,3 +98,17 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("held_out", ~F.col("training")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Per conversation, its faults, the cost and audit of its repair, and a digest of the repaired turns."""
+    report, repaired = conversation_repair.repair_conversations(turns)
+    digest = F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
+    return report.join(conversation_repair.conversation_digests(repaired), "conv_id", "left").select(*report.columns, digest)
+
+
+def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its size and the words that the mix of all sources takes from it."""
+    mix = source_mix.mix_sources(_table(spark, data_dir, "documents"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mix.select("document.doc_id", "size", "source_size", "target", taken, "source", "copies")
