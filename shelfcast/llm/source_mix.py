@@ -5,7 +5,7 @@ has; what it can't fill is shared again among the others by weight. A source's d
 sampling: each is expected as many times as the target holds the source, these expected copies are summed up along the
 source, one random offset is added, and a document is taken once for each whole number that its own part of the sum
 crosses. Documents lie in order of size, so the words taken differ from the target by less than the source's longest
-document. Draws depend on ``seed`` and the documents alone: a rerun takes the same ones, however the table is laid out.
+document; of a few random offsets the one that comes nearest is used. Draws depend on ``seed`` and the documents alone: a rerun takes the same ones, however the table is laid out.
 
 Words are runs of anything but white space. A null source is a source of its own and comes last. A null or wordless
 text has size 0 and can be taken like any other. Repeated rows count each time. An empty table gives an empty mix.
@@ -13,6 +13,9 @@ text has size 0 and can be taken like any other. Repeated rows count each time.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +25,8 @@ from shelfcast.llm.ordered import store_in_order
 WEIGHTS = (5, 2, 1)
 #: Times that a document may be taken.
 MOST_COPIES = 3
-#: Steps of the random offset between two whole numbers.
-OFFSETS = 1 << 20
+#: Random offsets, evenly apart, of which each source takes the one that brings it nearest to its target.
+OFFSETS = 16
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
@@ -64,19 +67,26 @@ def mix_sources(
     # A source's part of each slice, with the number of its documents in earlier ones.
     parts = placed.groupBy("source", "slice").agg(F.min("place").alias("first"), F.count("*").alias("rows"))
     earlier = F.sum("rows").over(Window.partitionBy("source").orderBy("slice")) - F.col("rows")
-    parts = parts.select("source", "slice", (earlier - F.col("first")).alias("shift"))
-    parts = parts.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    parts = parts.withColumnsRenamed({"source": "part_source", "slice": "part_slice"})
+    parts = _with_source(parts.select("source", "slice", (earlier - F.col("first")).alias("shift")), targets)
+    numbered = _with_source(placed, parts, "slice").withColumn("number", F.col("place") + F.col("shift"))
 
-    same = (F.col("slice") == F.col("part_slice")) & F.col("source").eqNullSafe(F.col("part_source"))
-    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(OFFSETS)) / OFFSETS
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.greatest("source_size", F.lit(1))).otherwise(0.0)
     # All documents of a source are expected equally often, so the sum up to one is a product.
-    crossed = lambda documents_before: F.floor(documents_before * expected + offset)
-    number = F.col("place") + F.col("shift")
-    return placed.join(parts, same).select(
-        "document", "source", "size", "source_size", "target", (crossed(number + 1) - crossed(number)).alias("copies")
-    )
+    expected = F.when(F.col("source_size") > 0, F.col("target") / F.greatest("source_size", F.lit(1))).otherwise(0.0)
+    crossed = lambda offset: F.floor((F.col("number") + 1) * expected + offset) - F.floor(F.col("number") * expected + offset)
+    start = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
+    shifted = lambda k: F.pmod(start + F.lit(k / OFFSETS), F.lit(1.0))
+    tried = [F.struct(F.abs(F.sum(F.col("size") * crossed(shifted(k))) - F.first("target")).alias("off"), F.lit(k).alias("k")) for k in range(OFFSETS)]
+    nearest = numbered.groupBy("source").agg(F.least(*tried)["k"].alias("k"))
+    copies = crossed(F.pmod(start + F.col("k") / OFFSETS, F.lit(1.0)))
+    return _with_source(numbered, nearest).select("document", "source", "size", "source_size", "target", copies.alias("copies"))
+
+
+def _with_source(rows: DataFrame, of_sources: DataFrame, *also: str) -> DataFrame:
+    """Add to ``rows`` what ``of_sources`` holds of their source, a null one included."""
+    keys = ("source", *also)
+    named = of_sources.withColumnsRenamed({key: f"_{key}" for key in keys})
+    same = reduce(and_, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
+    return rows.join(named, same).drop(*[f"_{key}" for key in keys])
 
 
 def mixed_documents(mix: DataFrame) -> DataFrame:
