@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcast.sources.tables import replace_table
+
 RAW_SALES_SCHEMA = T.StructType(
     [
         T.StructField("sale_date", T.DateType()),
@@ -130,6 +132,8 @@ class LoadResult:
     quarantine: str
     loaded_rows: int
     rejected_rows: int
+    unreadable: str | None = None
+    unreadable_records: int = 0
 
 
 def ensure_namespace(spark: SparkSession, warehouse: str, namespace: str = NAMESPACE) -> None:
@@ -153,14 +157,14 @@ def load_sales(spark: SparkSession, raw: DataFrame, warehouse: str, namespace: s
 
     Creates the namespace and tables if absent, writes failing rows with their
     reason to the quarantine, replaces the sales table in full and reports the
-    loaded row count. Both writes overwrite, so a rerun gives the same tables.
+    loaded row count. Each table changes in one step, so a load that is cut off
+    leaves its old rows, and a rerun gives the same tables.
     """
     sales, quarantine = ensure_sales_tables(spark, warehouse, namespace)
     validated = validate_sales(raw)
-    validated.where(F.col("reason").isNotNull()).write.insertInto(quarantine, overwrite=True)
-    to_sales_rows(validated).write.insertInto(sales, overwrite=True)
-    spark.catalog.refreshTable(sales)
-    spark.catalog.refreshTable(quarantine)
+    base = f"{warehouse}/{namespace}.db"
+    replace_table(validated.where(F.col("reason").isNotNull()), quarantine, f"{base}/sales_quarantine")
+    replace_table(to_sales_rows(validated), sales, f"{base}/sales")
     loaded = spark.table(sales).count()
     rejected = spark.table(quarantine).count()
     return LoadResult(sales, quarantine, loaded, rejected)
