@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import SERIES_KEYS
 from shelfcast.operators import (
-    accuracy, demand, features, forecast_feed, lifecycle, modeling, promotions, quality, replenishment, reports,
-    stockouts, store_history,
+    accuracy, conformed, demand, features, forecast_feed, lifecycle, modeling, pricing, promotions, quality,
+    replenishment, reports, stockouts, store_history,
 )
 from shelfcast.plans import forecast_run, views
 from shelfcast.session import new_run_dir, shuffle_partitions, warehouse_dir
 from shelfcast.sources import files, jdbc, merge
 from shelfcast.sources import sales as sales_src
 from shelfcast.sources.master import read_product_catalog, read_store_directory
+from shelfcast.sources.tables import replace_table
 
 
 def _path(data_dir: str, table: str) -> str:
@@ -272,7 +273,12 @@ def demand_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole forecasting run; returns the forecast table it wrote."""
     tables = forecast_run.run_demand_forecast(spark, series_partitioned_daily(spark, data_dir))
-    return spark.table(tables.forecast)
+    return spark.table(tables.forecast_output)
+
+
+def recursive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts made from three past days, with the units sold since."""
+    return forecast_run.run_recursive_backtest(spark, series_partitioned_daily(spark, data_dir))
 
 
 def sales_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,7 +303,9 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str = EMBEDDED_JDBC_
     """Copy daily demand into a database table and read the whole table back with a query."""
     daily = daily_demand(spark, data_dir)
     jdbc.jdbc_write(daily, url, "daily_demand")
-    return jdbc.jdbc_read(spark, url, "SELECT * FROM daily_demand", daily.schema)
+    return jdbc.jdbc_read(
+        spark, url, "SELECT * FROM daily_demand", daily.schema, partition_column="sale_date", num_partitions=shuffle_partitions(spark)
+    )
 
 
 # Data quality -------------------------------------------------------------------
@@ -327,6 +335,16 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.arrival_lag_profile(raw_sales(spark, data_dir))
 
 
+def conformed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per store, product and day; the feed rows set aside go to the table ``conformed_set_aside``."""
+    raw = raw_sales(spark, data_dir)
+    set_aside = conformed.trimmed_feed(raw).where("reason is not null")
+    warehouse, namespace = warehouse_dir(spark), sales_src.NAMESPACE
+    sales_src.ensure_namespace(spark, warehouse, namespace)
+    replace_table(set_aside, f"{namespace}.conformed_set_aside", f"{warehouse}/{namespace}.db/conformed_set_aside")
+    return conformed.conformed_sales(raw, read_product_catalog(spark, _path(data_dir, "product_catalog")))
+
+
 def store_directory_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.store_directory_current(read_store_directory(spark, _path(data_dir, "store_directory")))
 
@@ -350,6 +368,11 @@ def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.promotion_uplift(series_partitioned_daily(spark, data_dir))
 
 
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each product's sales react to its price."""
+    return pricing.price_elasticity(loaded_sales(spark, data_dir))
+
+
 def stockout_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: stockout days and the units they likely lost against the recent level."""
     return stockouts.stockout_lost_sales(series_partitioned_daily(spark, data_dir))
@@ -417,6 +440,8 @@ UNKNOWN_PRODUCTS_SQL = quality.UNKNOWN_PRODUCTS_SQL
 ARRIVAL_LAG_PROFILE_SQL = quality.ARRIVAL_LAG_PROFILE_SQL
 STORE_DIRECTORY_CURRENT_SQL = quality.STORE_DIRECTORY_CURRENT_SQL
 STORE_DIRECTORY_AS_OF_SQL = sales_src.with_loaded(store_history.STORE_DIRECTORY_AS_OF_BODY)
+CONFORMED_SALES_SQL = conformed.CONFORMED_SALES_SQL
+PRICE_ELASTICITY_SQL = pricing.PRICE_ELASTICITY_SQL
 PROMOTION_UPLIFT_SQL = promotions.PROMOTION_UPLIFT_SQL
 WEEKLY_FORECAST_BIAS_SQL = forecast_feed.WEEKLY_FORECAST_BIAS_SQL
 SERIES_LIFECYCLE_SQL = lifecycle.SERIES_LIFECYCLE_SQL

@@ -31,12 +31,24 @@ SELECT store_id, product_id, product_name, category, trunc(sale_date, 'week') AS
 FROM {ns}.sales
 GROUP BY store_id, product_id, product_name, category, trunc(sale_date, 'week')
 """,
+    # Products are ranked within ranges of units, a sixteenth of a power of e wide, after the products of all higher
+    # ranges. So no task ranks them all.
     "vw_product_velocity_30d": """
-SELECT product_id, product_name, category, SUM(units_sold) AS units_last_30d,
-       RANK() OVER (ORDER BY SUM(units_sold) DESC NULLS LAST) AS demand_rank
-FROM {ns}.sales
-WHERE sale_date >= date_sub((SELECT MAX(sale_date) FROM {ns}.sales), 30)
-GROUP BY product_id, product_name, category
+WITH recent AS (
+  SELECT product_id, product_name, category, SUM(units_sold) AS units_last_30d
+  FROM {ns}.sales
+  WHERE sale_date >= date_sub((SELECT MAX(sale_date) FROM {ns}.sales), 30)
+  GROUP BY product_id, product_name, category
+),
+ranged AS (
+  SELECT *, coalesce(-sign(units_last_30d) * floor(16 * ln(1 + abs(units_last_30d))), 1e9D) AS range_no FROM recent
+),
+larger AS (
+  SELECT range_no, SUM(COUNT(*)) OVER (ORDER BY range_no) - COUNT(*) AS rows_before FROM ranged GROUP BY range_no
+)
+SELECT product_id, product_name, category, units_last_30d,
+       CAST(rows_before + RANK() OVER (PARTITION BY range_no ORDER BY units_last_30d DESC) AS INT) AS demand_rank
+FROM ranged JOIN larger USING (range_no)
 """,
     "vw_demand_anomalies": """
 SELECT sale_date, store_id, product_id, product_name, total_units,

@@ -21,11 +21,25 @@ def _seasonal(n, rng):
     return np.round(y, 0)
 
 
+def _fit_many(x, y, seg, n_segments, **params):
+    """fit_many with each column's values ranked within each segment."""
+    ranks = np.zeros(x.shape, dtype=np.int64)
+    for s in range(n_segments):
+        for f in range(x.shape[1]):
+            ranks[seg == s, f] = np.unique(x[seg == s, f], return_inverse=True)[1]
+    return boosting.fit_many(x, ranks, y, seg, n_segments, **params)
+
+
+def _fitted(x, y, **params):
+    """In-sample predictions of a single series' model."""
+    seg = np.zeros(len(y), dtype=np.int64)
+    return _fit_many(x, y, seg, 1, **params).predict(x, seg)
+
+
 def test_single_split_matches_brute_force():
     rng = np.random.default_rng(1)
     x = rng.integers(0, 20, (60, 3)).astype(float)
     y = rng.normal(0, 1, 60)
-    m = boosting.fit(x, y, n_trees=1, max_depth=1, learning_rate=1.0)
     best = None
     for f in range(3):
         for v in np.unique(x[:, f])[:-1]:
@@ -33,7 +47,7 @@ def test_single_split_matches_brute_force():
             sse = ((y[left] - y[left].mean()) ** 2).sum() + ((y[~left] - y[~left].mean()) ** 2).sum()
             if best is None or sse < best[0] - 1e-12:
                 best = (sse, f, v)
-    pred = m.predict(x)
+    pred = _fitted(x, y, n_trees=1, max_depth=1, learning_rate=1.0)
     left = x[:, best[1]] <= best[2]
     expect = np.where(left, y[left].mean(), y[~left].mean())
     assert np.allclose(pred, expect)
@@ -43,9 +57,9 @@ def test_training_loss_never_rises_and_mean_is_kept():
     rng = np.random.default_rng(2)
     x = rng.normal(0, 1, (300, 8))
     y = x[:, 0] * 3 + np.sin(x[:, 1]) + rng.normal(0, 0.3, 300)
-    losses = [np.mean((boosting.fit(x, y, n_trees=k).predict(x) - y) ** 2) for k in (0, 1, 5, 20, 50)]
+    losses = [np.mean((_fitted(x, y, n_trees=k) - y) ** 2) for k in (0, 1, 5, 20, 50)]
     assert all(b <= a + 1e-12 for a, b in zip(losses, losses[1:]))
-    assert math.isclose(boosting.fit(x, y).predict(x).mean(), y.mean(), abs_tol=1e-9)
+    assert math.isclose(_fitted(x, y).mean(), y.mean(), abs_tol=1e-9)
 
 
 def test_batched_fit_equals_separate_fits_and_ignores_row_order():
@@ -55,35 +69,20 @@ def test_batched_fit_equals_separate_fits_and_ignores_row_order():
     x, y = np.vstack(xs), np.concatenate(ys)
     seg = np.repeat(np.arange(3), 80)
     perm = rng.permutation(len(y))
-    many = boosting.fit_many(x[perm], y[perm], seg[perm], 3, n_trees=30)
+    many = _fit_many(x[perm], y[perm], seg[perm], 3, n_trees=30)
     for i in range(3):
-        alone = boosting.fit(xs[i], ys[i], n_trees=30)
-        assert np.allclose(alone.predict(xs[i]), many.predict(xs[i], np.full(80, i)), atol=1e-9)
-
-
-def test_many_segments_split_the_same_as_few():
-    # 9000 segments give child numbers beyond 16 bits, which takes the general partition route.
-    rng = np.random.default_rng(9)
-    n_seg, per = 9000, 4
-    x = rng.normal(0, 1, (n_seg * per, 3))
-    y = x[:, 0] + rng.normal(0, 0.1, n_seg * per)
-    seg = np.repeat(np.arange(n_seg), per)
-    many = boosting.fit_many(x, y, seg, n_seg, n_trees=5)
-    few = boosting.fit_many(x[: 5 * per], y[: 5 * per], seg[: 5 * per], 5, n_trees=5)
-    assert np.array_equal(many.predict(x[: 5 * per], seg[: 5 * per]), few.predict(x[: 5 * per], seg[: 5 * per]))
-
-
-def test_histogram_and_sorted_split_search_agree():
-    rng = np.random.default_rng(6)
-    n = 400
-    x = np.column_stack([rng.integers(0, 7, n), rng.integers(0, 2, n), rng.integers(0, 40, n)]).astype(float)
-    y = 5 * (x[:, 0] >= 5) + 0.3 * x[:, 2] + rng.normal(0, 1, n)
-    seg = np.repeat(np.arange(4), n // 4)
-    small = boosting.fit_many(x, y, seg, 4, n_trees=40)
-    # Shifting by a quarter leaves the same splits but forces the sorted-scan route.
-    shifted = boosting.fit_many(x + 0.25, y, seg, 4, n_trees=40)
-    assert np.allclose(small.predict(x, seg), shifted.predict(x + 0.25, seg), atol=1e-9)
-    assert np.array_equal(small.feature, shifted.feature)
+        assert np.allclose(_fitted(xs[i], ys[i], n_trees=30), many.predict(xs[i], np.full(80, i)), atol=1e-9)
+
+
+def test_bins_keep_all_values_apart_that_they_can():
+    draw = np.random.default_rng(6)
+    x = np.column_stack([draw.permutation(boosting.BINS), draw.permutation(boosting.BINS)]).astype(float)
+    deep = dict(n_trees=1, max_depth=6, learning_rate=1.0)
+    assert np.allclose(_fitted(x[:, :1], x[:, 0], **deep), x[:, 0])
+    # With more values than bins, neighbours share one: the order of the predictions still holds.
+    many = draw.permutation(1000).astype(float)[:, None]
+    fitted = _fitted(many, many[:, 0], **deep)
+    assert (np.diff(fitted[np.argsort(many[:, 0])]) >= 0).all() and np.abs(fitted - many[:, 0]).max() <= 1000 / boosting.BINS
 
 
 def test_model_beats_lag_7_on_seasonal_series(spark):
@@ -160,7 +159,7 @@ def test_forecast_run_writes_three_tables_from_one_training(spark):
             + series("2024-01-01", [5.0] * 40, product="P3"))  # too short to model
     daily = demand.daily_demand(sales_frame(spark, rows))
     tables = forecast_run.run_demand_forecast(spark, daily, namespace="forecast_run_check")
-    forecast, metrics, recs = (spark.table(t) for t in (tables.forecast, tables.metrics, tables.recommendations))
+    forecast, metrics, recs = (spark.table(t) for t in (tables.forecast_output, tables.model_metrics, tables.recommendations))
     assert forecast.columns == ["store_id", "product_id", "product_name", "category", "forecast_date", "forecast_units"]
     assert forecast.groupBy("product_id").count().orderBy("product_id").collect() == [("P1", 14), ("P2", 14)]
     # The stored tables are what the separate queries compute: training is deterministic.
@@ -171,7 +170,7 @@ def test_forecast_run_writes_three_tables_from_one_training(spark):
     # A rerun replaces all three tables, and with nothing to model they are typed and empty.
     short = demand.daily_demand(sales_frame(spark, series("2024-01-01", [5.0] * 40, product="P3")))
     again = forecast_run.run_demand_forecast(spark, short, namespace="forecast_run_check")
-    for name, before in zip((again.forecast, again.metrics, again.recommendations), (forecast, metrics, recs)):
+    for name, before in zip((again.forecast_output, again.model_metrics, again.recommendations), (forecast, metrics, recs)):
         after = spark.table(name)
         assert after.count() == 0 and after.schema == before.schema
 
@@ -194,8 +193,8 @@ def test_a_series_model_ignores_a_far_larger_neighbour():
     n = 200
     x = np.column_stack([draw.integers(1, 8, n), draw.integers(1, 13, n), draw.integers(0, 2, (n, 2)), draw.uniform(5, 7, (n, 4))]).astype(float)
     y = draw.uniform(5, 6.5, n)
-    alone = boosting.fit_many(x, y, np.zeros(n, int), 1, coded=(0, 1, 2, 3))
+    alone = _fit_many(x, y, np.zeros(n, int), 1)
     large_x, large_y = x.copy(), draw.uniform(4e7, 6e7, n)
     large_x[:, 4:] *= 1e7
-    both = boosting.fit_many(np.vstack([large_x, x]), np.concatenate([large_y, y]), np.repeat([0, 1], n), 2, coded=(0, 1, 2, 3))
+    both = _fit_many(np.vstack([large_x, x]), np.concatenate([large_y, y]), np.repeat([0, 1], n), 2)
     assert np.array_equal(alone.predict(x, np.zeros(n, int)), both.predict(x, np.ones(n, int)))

@@ -66,6 +66,8 @@ ORACLES = {
     "demand_views_publish": (jobs.demand_views_publish, jobs.DEMAND_VIEWS_PUBLISH_SQL),
     "sales_incremental_upsert": (jobs.sales_incremental_upsert, jobs.SALES_INCREMENTAL_UPSERT_SQL),
     "store_directory_as_of": (jobs.store_directory_as_of, jobs.STORE_DIRECTORY_AS_OF_SQL),
+    "conformed_sales": (jobs.conformed_sales, jobs.CONFORMED_SALES_SQL),
+    "price_elasticity": (jobs.price_elasticity, jobs.PRICE_ELASTICITY_SQL),
     "promotion_uplift": (jobs.promotion_uplift, jobs.PROMOTION_UPLIFT_SQL),
     "weekly_forecast_bias": (jobs.weekly_forecast_bias, jobs.WEEKLY_FORECAST_BIAS_SQL),
     "series_lifecycle": (jobs.series_lifecycle, jobs.SERIES_LIFECYCLE_SQL),

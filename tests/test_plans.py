@@ -38,10 +38,11 @@ def test_as_of_lookup_pairs_no_rows(spark):
     assert plan.index("Window") < plan.index("HashAggregate")
 
 
-def test_positions_add_no_shuffle_after_the_range_partitioning(spark):
-    plan = _plan(jobs.store_options(spark, data_dir("sf0.001")))
-    assert "hashpartitioning(_pid" not in plan
-    assert "REPARTITION_BY_NUM" in plan
+def test_positions_shuffle_only_row_counts_once_rows_are_ranged(spark):
+    # Rows are stored in their range partitions by a checkpoint, from which this plan goes on.
+    lines = _plan(jobs.store_options(spark, data_dir("sf0.001"))).splitlines()
+    dealt = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
+    assert dealt and all("partial_count" in below for below in dealt)
 
 
 def test_approximate_profile_is_within_five_percent(spark):
