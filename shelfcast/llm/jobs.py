@@ -45,15 +45,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: Secrets of fewer characters show neither their start nor their hash, from which they could be guessed.
+LONG_SECRET = 16
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every secret in the documents, shown by its first characters and its hash."""
+    """Every secret in the documents; long ones are shown by their first characters and their hash."""
+    long = F.length("secret") >= LONG_SECRET
     scanner = secret_scan.fit_scanner(secret_scan.example_findings(spark))
     return secret_scan.find_secrets(_table(spark, data_dir, "documents"), scanner).select(
         "doc_id",
         "position",
-        F.concat(F.left("secret", F.lit(4)), F.lit("...")).alias("starts_with"),
+        F.when(long, F.concat(F.left("secret", F.lit(4)), F.lit("..."))).alias("starts_with"),
         F.length("secret").alias("n_chars"),
-        F.sha2("secret", 256).alias("secret_sha256"),
+        F.when(long, F.sha2("secret", 256)).alias("secret_sha256"),
         "score",
     )
 

@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.ordered import store
+
 _KEY_RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
 #: A private key from its first line to its last, or as far as its lines go.
 _KEY_BLOCK = (
@@ -31,7 +33,7 @@ _ASSIGNED = (
     r"[\"'`]?\s{0,2}(?:=>|:=|=|:)\s{0,2}"
 )
 CANDIDATE = "|".join([
-    _KEY_BLOCK, _URL_PASSWORD, *(rf"{_ASSIGNED}{q})[^{q}\r\n]{{4,200}}+(?={q})" for q in "\"'`"), rf"{_ASSIGNED})[^\s\"'`<>,;(){{}}\[\]]{{6,}}+", _KEY_RUN,
+    _KEY_BLOCK, _URL_PASSWORD, *(rf"{_ASSIGNED}{q})[^{q}\r\n]{{4,}}+(?={q})" for q in "\"'`"), rf"{_ASSIGNED})[^\s\"'`<>,;(){{}}\[\]]{{6,}}+", _KEY_RUN,
 ])
 #: Characters kept on either side of a candidate.
 CONTEXT = 60
@@ -132,6 +134,10 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     phrase = F.concat_ws(" ", word, F.concat(*map(syllable, (13, 14))), F.concat(*map(syllable, (15, 16, 17))))
     short = F.concat(syllable(18), F.lit("!"), F.left(mixed, F.lit(6)), F.element_at(F.array(*map(F.lit, "#$%&")), (F.pmod("id", F.lit(4)) + 1).cast("int")))
     block = F.concat(F.lit("-----BEGIN RSA PRIVATE KEY-----\n"), mixed, F.lit("\n"), mixed, F.lit("\n-----END RSA PRIVATE KEY-----"))
+    # Stored first, so that the templates below name columns instead of repeating how these are made.
+    values = {"hexes": hexes, "digits": digits, "key": key, "words": words, "path": path, "word": word, "phrase": phrase, "short": short, "block": block}
+    rows_with_values = store(spark.range(rows).select("id", *[value.alias(name) for name, value in values.items()]), "example_values")
+    hexes, digits, key, words, path, word, phrase, short, block = map(F.col, values)
     templates = [
         (1, short, 'password = "', '"'), (1, short, "password: ", ""), (1, short, "DB_PASSWORD=", ""), (1, word, "password=", ""),
         (1, word, 'pwd = "', '"'), (1, phrase, 'passphrase: "', '"'), (1, phrase, "secret = '", "'"), (1, block, "", ""), (1, block, "key:\n", ""),
@@ -152,7 +158,7 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         F.struct(F.lit(label).alias("label"), value.alias("candidate"), F.lit(before).alias("before"), F.lit(after).alias("after"))
         for label, value, before, after in templates
     ])
-    made = spark.range(rows).withColumn("made", kinds[F.pmod(F.col("id"), F.lit(len(templates))).cast("int")])
+    made = rows_with_values.select("id", F.explode(F.array(kinds[F.pmod(F.col("id"), F.lit(len(templates))).cast("int")])).alias("made"))
     loud = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(5)) == 0
     case = lambda column: F.when(loud, F.upper(column)).otherwise(F.col(column))
     prose = F.element_at(F.array(*map(F.lit, ("", "and then ", "as noted above, ", "line one\n"))), (F.pmod(F.xxhash64("id", F.lit(3)), F.lit(4)) + 1).cast("int"))
@@ -165,10 +171,16 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
 
 
 def fit_scanner(findings: DataFrame, trees: int = 40, depth: int = 7) -> PipelineModel:
-    """Fit the forest on labelled findings (candidate, before, after, label: 1 for a secret)."""
+    """Fit the forest on labelled findings (candidate, before, after, label: 1 for a secret).
+
+    Findings and their features are each stored before they are used, so every plan stays small and nothing is computed
+    again for each level of the trees.
+    """
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, labelCol="label", featuresCol="features")
     usable = findings.where("candidate is not null and label is not null").fillna("", ["before", "after"])
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(with_features(usable))
+    usable = store(usable.select("candidate", "before", "after", F.col("label").cast("double").alias("label")), "labelled_findings")
+    featured = store(with_features(usable).select("label", *FEATURES), "labelled_features")
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(featured)
 
 
 def find_secrets(documents: DataFrame, scanner: PipelineModel) -> DataFrame:

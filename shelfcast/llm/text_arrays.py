@@ -91,7 +91,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def split_words(part: TextSlice, word_bytes: np.ndarray, longest: int | None = None) -> Words:
     """Words are the longest runs of ``word_bytes``; their hashes ignore the case of A to Z.
 
-    With ``longest``, a hash covers that many leading bytes of its word only.
+    With ``longest``, a run of more bytes becomes several words: one for each further ``longest`` bytes.
     """
     data, offsets = part.data, part.offsets
     inside = word_bytes[data]
@@ -104,12 +104,16 @@ def split_words(part: TextSlice, word_bytes: np.ndarray, longest: int | None = N
     before[:-1] = inside[1:]
     before[edges - 1] = False
     ends = np.flatnonzero(inside & ~before) + 1
+    if longest is not None and len(starts):
+        pieces = -(-(ends - starts) // longest)
+        number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        starts = np.repeat(starts, pieces) + longest * number
+        ends = np.minimum(starts + longest, np.repeat(ends, pieces))
     size = 1 << max(20, int(len(data)).bit_length())
     power, inverse = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[LOWER[data]] * power[: len(data)], out=sums[1:])
-    stops = ends if longest is None else np.minimum(ends, starts + longest)
-    hashes = mix((sums[stops] - sums[starts]) * inverse[starts])
+    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
     return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
 
 

@@ -1,7 +1,7 @@
 """Find toxic passages as maximum-scoring segments and score documents by how rare such passages are.
 
-Each word stem gets the log-odds of occurring in toxic against clean documents, with a Dirichlet
-prior spread over stems by their overall frequency, shrunk towards zero by its uncertainty. One scan
+Each word gets the log-odds of occurring in toxic against clean documents, with a Dirichlet
+prior spread over words by their overall frequency, shrunk towards zero by its uncertainty. One scan
 of a document finds all its maximal segments. Segment scores of clean documents follow an extreme-
 value law; it turns a segment's score into the number of such segments that a clean document of that
 length would hold by chance. The evidence of all significant segments, calibrated on labelled
@@ -29,8 +29,8 @@ from shelfcast.llm.text_arrays import LETTERS, split_words, text_slices
 TRAINING_ROWS = 8_000
 #: Documents from this score on are toxic.
 THRESHOLD = 0.7
-#: Leading bytes of a word that make its stem.
-STEM_BYTES = 6
+#: Bytes of a term. A word's first term is its stem; the rest of a long word, or of text without spaces, has terms too.
+TERM_BYTES = 6
 #: Documents' worth of the Dirichlet prior.
 PRIOR = 10.0
 #: Standard errors by which log-odds are shrunk.
@@ -43,7 +43,7 @@ MAX_CHANCE = 0.05
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    stems: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
     decay: float
     rate: float
@@ -69,14 +69,14 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(s, e, h - l) for s, e, h, l in zip(starts, ends, highs, lows)]
 
 
-def _segments(column: pa.Array, stems: np.ndarray, weights: np.ndarray):
+def _segments(column: pa.Array, terms: np.ndarray, weights: np.ndarray):
     """Per text: its number of words, its segments, and where its words lie in its slice's bytes."""
     for part in text_slices(column):
-        words = split_words(part, LETTERS, STEM_BYTES)
-        at = np.minimum(np.searchsorted(stems, words.hashes), max(0, len(stems) - 1))
+        words = split_words(part, LETTERS, TERM_BYTES)
+        at = np.minimum(np.searchsorted(terms, words.hashes), max(0, len(terms) - 1))
         scores = np.full(len(at), -WORD_COST)
-        if len(stems):
-            scores += np.where(stems[at] == words.hashes, weights[at], 0.0)
+        if len(terms):
+            scores += np.where(terms[at] == words.hashes, weights[at], 0.0)
         rises = np.concatenate([[0], np.cumsum(scores > 0)])
         for i, (first, last) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
             found = maximal_segments(scores[first:last]) if rises[last] > rises[first] else []
@@ -84,23 +84,23 @@ def _segments(column: pa.Array, stems: np.ndarray, weights: np.ndarray):
 
 
 def _log_odds(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shrunken log-odds of each stem that tells toxic from clean documents, by stem hash."""
-    stems, labels = [], []
+    """Shrunken log-odds of each word that tells toxic from clean documents, by its hash."""
+    terms, labels = [], []
     for part in text_slices(texts):
-        words = split_words(part, LETTERS, STEM_BYTES)
+        words = split_words(part, LETTERS, TERM_BYTES)
         for i, (first, last) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
             own = np.unique(words.hashes[first:last])
-            stems.append(own)
+            terms.append(own)
             labels.append(np.full(len(own), toxic[part.first + i]))
-    names, which = np.unique(np.concatenate([np.empty(0, np.uint64), *stems]), return_inverse=True)
+    names, which = np.unique(np.concatenate([np.empty(0, np.uint64), *terms]), return_inverse=True)
     marks = np.concatenate([np.empty(0, bool), *labels]).astype(bool)
     n = np.array([max(1, (~toxic).sum()), max(1, toxic.sum())], float)
     counts = np.stack([np.bincount(which[marks == k], minlength=len(names)) for k in (False, True)]).astype(float)
     prior = PRIOR * (counts.sum(axis=0) + 0.5) / (n.sum() + 1)
-    with_stem = counts + prior
-    odds = np.log(with_stem) - np.log(n[:, None] + PRIOR - np.minimum(with_stem, n[:, None] + PRIOR - 0.5))
+    with_word = counts + prior
+    odds = np.log(with_word) - np.log(n[:, None] + PRIOR - np.minimum(with_word, n[:, None] + PRIOR - 0.5))
     delta = odds[1] - odds[0]
-    error = CAUTION * np.sqrt((1 / with_stem).sum(axis=0))
+    error = CAUTION * np.sqrt((1 / with_word).sum(axis=0))
     shrunk = np.sign(delta) * np.maximum(0, np.abs(delta) - error)
     return names[shrunk != 0], shrunk[shrunk != 0]
 
@@ -129,9 +129,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Column, rows
     texts = table.column("text").combine_chunks()
     toxic = table.column("label").to_numpy().astype(bool)
     holds = np.arange(len(toxic)) % 3 == 0
-    stems, weights = _log_odds(texts.filter(pa.array(~holds)), toxic[~holds])
+    terms, weights = _log_odds(texts.filter(pa.array(~holds)), toxic[~holds])
     rest, marks = texts.filter(pa.array(holds)), toxic[holds]
-    found = [(int(n_words), segments) for _, _, n_words, segments, _, _ in _segments(rest, stems, weights)]
+    found = [(int(n_words), segments) for _, _, n_words, segments, _, _ in _segments(rest, terms, weights)]
     lengths = np.array([max(1, n) for n, _ in found], float)
     best = np.array([max((score for _, _, score in segments), default=0.0) for _, segments in found])
     clean = ~marks
@@ -140,13 +140,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Column, rows
     rate = (len(chance) + 0.5) / (float(lengths[clean].sum()) + 1.0)
     evidence = np.array([_evidence(n, segments, decay, rate)[0] for n, segments in found])
     intercept, slope = _logistic(evidence, marks.astype(float)) if len(marks) else (-3.0, 1.0)
-    return ToxicityModel(stems, weights, decay, rate, intercept, slope)
+    return ToxicityModel(terms, weights, decay, rate, intercept, slope)
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         scores, passages = [], []
-        for part, i, n_words, segments, starts, ends in _segments(batch.column("text"), model.stems, model.weights):
+        for part, i, n_words, segments, starts, ends in _segments(batch.column("text"), model.terms, model.weights):
             evidence, kept = _evidence(n_words, segments, model.decay, model.rate)
             scores.append(1 / (1 + np.exp(-min(30.0, model.intercept + model.slope * evidence))))
             spans = [(starts[segments[k][0]], ends[segments[k][1] - 1]) for k in kept]

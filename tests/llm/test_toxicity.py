@@ -63,6 +63,24 @@ def test_scores_unseen_documents_and_odd_rows(spark):
     assert drop_toxic(table.limit(0), model).count() == 0
 
 
+def test_reads_text_without_spaces_and_words_to_their_ends(spark):
+    draw = random.Random(6)
+    rows = []
+    for i in range(600):
+        # Made-up text in one run of characters, with an invented insult somewhere in every fourth.
+        signs = [chr(draw.randrange(0x4E00, 0x4E80)) for _ in range(90)]
+        words = [draw.choice(["preamble", "predates", "prefixes", "preludes"]) for _ in range(60)]
+        toxic = i % 4 == 0
+        if toxic:
+            at = draw.randrange(10, 70)
+            signs[at : at + 6] = "\u9f98\u9f99\u9f9a\u9f9b\u9f9c\u9f9d"
+            words[30:33] = ["preambling"] * 3  # as its first letters are harmless
+        rows.append((i, "".join(signs) if i % 8 < 4 else " ".join(words), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r.score for r in score_toxicity(table, fit_toxicity(table, table, F.col("doc_id") < 400)).collect()}
+    assert sum((scores[i] >= 0.7) == bool(toxic) for i, _, toxic in rows[400:]) >= 0.95 * 200
+
+
 def test_fits_without_any_labels(spark):
     documents = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
