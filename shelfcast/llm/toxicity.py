@@ -36,7 +36,7 @@ PRIOR = 10.0
 #: Standard errors by which log-odds are shrunk.
 CAUTION = 2.0
 #: What each word costs a segment, so that segments end where toxic words get sparse.
-WORD_COST = 0.1
+WORD_COST = 0.2
 #: A segment is significant if a clean document holds fewer than this many by chance.
 MAX_CHANCE = 0.05
 
