@@ -93,17 +93,18 @@ def _pack_group(table: pa.Table, capacity: int) -> pa.Table:
     )
 
 
-def pack_documents(documents: DataFrame, capacity: int = CAPACITY, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, capacity: int = CAPACITY, group_documents: int = GROUP_DOCUMENTS, deduplicated: bool = False
+) -> DataFrame:
     """Places of all documents: sequence_id, slot in it, doc_id, first_word of the piece and its n_words.
 
-    Documents of one similarity group, and wordless ones with equal texts, are kept out of each other's sequences.
+    Documents of one similarity group, and wordless ones with equal texts, are kept out of each other's sequences. If
+    the documents are ``deduplicated``, each is the only one of its group, so the groups are not looked for again; equal
+    texts are still kept apart.
     """
     groups = max(1, -(-documents.count() // group_documents))
     copy = F.coalesce(F.xxhash64(F.lower("text")), F.lit(0))
-    # Every distinct row is compared under a key of its own, also if its doc_id is missing or repeated.
     key = F.xxhash64("doc_id", F.lower("text"))
-    alike = similarity_groups(documents.select(key.alias("doc_id"), F.lower("text").alias("text")))
-    alike = alike.where("n_shingles > 0").groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("component_id"))
     sized = documents.select(
         key.alias("key"),
         F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), copy)), F.lit(groups)).alias("group"),
@@ -112,7 +113,14 @@ def pack_documents(documents: DataFrame, capacity: int = CAPACITY, group_documen
         F.xxhash64("source").alias("source"),
         copy.alias("copy"),
     )
-    sized = sized.join(alike, "key", "left").withColumn("cluster", F.coalesce("component_id", "copy")).drop("key", "copy", "component_id")
+    if deduplicated:
+        sized = sized.withColumn("cluster", F.col("copy"))
+    else:
+        # Every distinct row is compared under a key of its own, also if its doc_id is missing or repeated.
+        alike = similarity_groups(documents.select(key.alias("doc_id"), F.lower("text").alias("text")))
+        alike = alike.where("n_shingles > 0").groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("component_id"))
+        sized = sized.join(alike, "key", "left").withColumn("cluster", F.coalesce("component_id", "copy"))
+    sized = sized.drop("key", "copy", "component_id")
 
     def places(group: pa.Table) -> pa.Table:
         return _pack_group(group, capacity)
