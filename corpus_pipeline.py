@@ -31,8 +31,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document its place in the training sequences."""
-    return packing.pack_documents(docs)
+    """Give each document its place in the training sequences; near duplicates went in an earlier stage."""
+    return packing.pack_documents(docs, deduplicated=True)
 
 
 STAGES = [
@@ -45,7 +45,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table of ``sf_dir``; each stage's table stays on shared storage."""
+    """Apply all stages to the documents table of ``sf_dir``; each stage's table stays on shared storage.
+
+    Documents with a null text or doc_id are kept and packed, extra columns are passed on up to packing, and an empty
+    table gives an empty one.
+    """
     docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), new_run_dir(spark, "corpus_pipeline")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
