@@ -81,6 +81,12 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def release_memory() -> None:
+    """Give back the tables and buffers kept for further texts."""
+    _powers.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that any of their bits can serve as a hash."""
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.samples import labelled_texts
-from shelfcast.llm.text_arrays import LETTERS, split_words, text_slices
+from shelfcast.llm.text_arrays import LETTERS, release_memory, split_words, text_slices
 
 #: Labelled documents that the model is fitted on.
 TRAINING_ROWS = 8_000
@@ -140,6 +140,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Column, rows
     rate = (len(chance) + 0.5) / (float(lengths[clean].sum()) + 1.0)
     evidence = np.array([_evidence(n, segments, decay, rate)[0] for n, segments in found])
     intercept, slope = _logistic(evidence, marks.astype(float)) if len(marks) else (-3.0, 1.0)
+    release_memory()  # the calling process goes on, often for hours
     return ToxicityModel(terms, weights, decay, rate, intercept, slope)
 
 
