@@ -1,23 +1,25 @@
-"""Score texts with a hierarchical Pitman-Yor language model, beside a smoothed word-frequency base.
+"""Score texts with a hierarchical Pitman-Yor language model over words, beside a smoothed word-frequency base.
 
-Words are spelled sign by sign. Each context of up to six preceding signs is a restaurant of a
-Chinese restaurant process whose parent is the context without its farthest sign; the root's parent
-spreads evenly over all bytes. Every count of the training documents is kept; Gibbs sampling seats them
-at tables, and the predictive probabilities of several seatings are averaged. A word ends with a space
-and a text with an end sign, so a text's probability is that of its words.
+Each word is a dish in the restaurant of the word before it. All these restaurants share one parent, the
+words in any context, whose own parent spreads evenly over the vocabulary. Every pair of the training
+documents is counted; Gibbs sampling seats the counts at tables, each table sends one customer to the
+parent, and predictive probabilities are averaged over several seatings.
 
-Restaurants grow with the corpus, so they are seated in blocks by the nearest three signs of their
-context, where parents and children meet. Each portion of the texts sends a block its distinct signs in
-context and gets their probabilities back, but for the share of the parents above: contexts of two
-signs or fewer are of bounded number, so they are seated once, from the tables that all blocks send up.
+The vocabulary is the commonest words that occur twice or more. Any other word is the sign "new word" to
+its neighbours and is then spelled letter by letter, by restaurants of up to two preceding letters that
+learn from the new words of the training documents. A text ends with an end sign, which is also the context
+of its first word.
 
-The base needs the corpus count of every word, and words are without bound. Each document sends its
-distinct words, gathered by block of words, to the task that counts that block, which returns sums.
-Words that a hundredth of the documents share would crowd a block; they are few, so they are counted
-where they stand, and every task gets their totals.
+Pairs grow with the corpus, so restaurants are seated in blocks on the executors. Texts are coded once, in
+portions; a portion sends each block its distinct pairs and gets their chances back. The restaurant of a
+common word is dealt over several blocks by the word that follows; a block then takes the tables of the
+other parts to be as many as its own.
+
+The base needs the corpus count of every word. Those of the vocabulary are known to all tasks, and the rarer
+words, of which none is common enough to crowd a task, are joined with the table of counts.
 
 Words are what white space separates, with A to Z in lower case. A null text is empty: its only token is
-the end. Every row is scored by itself; rows without a doc_id are scored and learned from as others are.
+the end. Every row is scored by itself, rows that repeat a doc_id or have none included.
 """
 
 from __future__ import annotations
@@ -40,21 +42,23 @@ STRENGTH = 1.0
 #: Seatings drawn, and those of them that are left out as not yet settled.
 SWEEPS = 12
 BURN_IN = 4
-#: Documents whose words tell which words are frequent; this only decides how words are counted.
-SAMPLE_ROWS = 2_000
-#: Preceding signs of the longest context, each as one of 64 classes.
-ORDER = 6
-#: Contexts of so many signs or more are seated in blocks.
-NEAR = 3
-#: Bytes of text that a task gathers counts from before it hands them on.
+#: Customers of a dish whose tables are drawn from their exact distribution.
+EXACT_CUSTOMERS = 40
+#: Most words that have restaurants of their own; with the two signs, their numbers fill 16 bits.
+VOCABULARY = (1 << 16) - 2
+#: Preceding letters of the longest context of a letter, each as one of 64 classes.
+ORDER = 2
+#: Bytes of text in a portion, and customers from which a restaurant is dealt over several blocks.
 PORTION_BYTES = 6 << 20
-_SPACE, _END = 0x20, 0x0A
+PART_CUSTOMERS = 1 << 20
+_END, _NEW, _FIRST_WORD = 0, 1, 2
+_SPACE = 0x20
 
 
 def _classes() -> np.ndarray:
     """Class of each byte: space, each letter, digits, other ASCII, and kinds of bytes beyond ASCII."""
     out = np.full(256, 28)
-    out[_SPACE] = out[_END] = 0
+    out[_SPACE] = 0
     out[ord("a") : ord("z") + 1] = np.arange(1, 27)
     out[ord("0") : ord("9") + 1] = 27
     out[0x80:0xA0], out[0xA0:0xC0], out[0xC0:] = 29, np.arange(32, 64), 30
@@ -64,37 +68,6 @@ def _classes() -> np.ndarray:
 _CLASS = _classes()
 
 
-def _signs(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    """The spelled words of a slice as context * 256 + sign, and the text of each sign.
-
-    A context holds its nearest sign's class in its lowest six bits.
-    """
-    n = part.last - part.first
-    data, inside = LOWER[part.data], NOT_SPACE[part.data]
-    text = np.repeat(np.arange(n), np.diff(part.offsets))
-    starts = np.zeros(len(data), bool)
-    starts[part.offsets[:-1][np.diff(part.offsets) > 0]] = True
-    before = np.concatenate([[False], inside[:-1]])[: len(data)] & ~starts
-    keep = inside | before
-    signs, text = np.where(inside, data, _SPACE)[keep], text[keep]
-    # A space that no white space gave, after a word at the end of its text, and the end sign.
-    counts = np.bincount(text, minlength=n)
-    lasts = np.cumsum(counts) - 1
-    open_end = (counts > 0) & (signs[np.maximum(lasts, 0)] != _SPACE) if len(signs) else np.zeros(n, bool)
-    sizes = counts + open_end + 1
-    ends = np.cumsum(sizes)
-    out = np.full(int(ends[-1]), _SPACE, np.int64)
-    out[np.arange(len(signs)) + np.repeat(ends - sizes - (np.cumsum(counts) - counts), counts)] = signs
-    out[ends - 1] = _END
-    owner = np.repeat(np.arange(n), sizes)
-    classes = np.concatenate([np.zeros(ORDER, np.int64), _CLASS[out]])
-    place = np.arange(len(out)) - np.repeat(ends - sizes, sizes)
-    context = np.zeros(len(out), np.int64)
-    for back in range(ORDER):
-        context |= np.where(place > back, classes[ORDER - 1 - back : len(classes) - 1 - back], 0) << 6 * back
-    return context * 256 + out, owner
-
-
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches so that what is gathered from one portion fits a task's memory easily."""
     for batch in batches:
@@ -102,57 +75,59 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(part.first, part.last - part.first)
 
 
-def _counts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of signs in short context (kind 0), of frequent words (1), and of texts and words (2), by portion."""
-    for batch in _portions(batches):
-        found, words_seen, n_words = [], np.zeros(len(frequent), np.int64), 0
-        for part in text_slices(batch.column("text")):
-            found.append(np.unique(_parent(_signs(part)[0], NEAR - 1), return_counts=True))
-            words = split_words(part, NOT_SPACE)
-            at, known = _look_up(frequent, words.hashes)
-            words_seen += np.bincount(at[known], minlength=len(frequent))
-            n_words += len(words.hashes)
-        if found:
-            cells, counts = _merge(*(np.concatenate(x) for x in zip(*found)))
-            kinds = np.repeat([0, 1, 2], [len(cells), len(frequent), 2])
-            keys = np.concatenate([cells, np.arange(len(frequent)), [0, 1]])
-            numbers = np.concatenate([counts, words_seen, [len(batch), n_words]])
-            yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(keys), pa.array(numbers)], ["kind", "key", "n"])
-
-
 def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with their summed counts."""
     names, at = np.unique(keys, return_inverse=True)
     return names, np.bincount(at, counts, len(names)).astype(np.int64)
 
 
-def _look_up(names: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each hash lies in sorted ``names``, and whether it does."""
-    at = np.minimum(np.searchsorted(names, hashes), max(0, len(names) - 1))
-    return at, names[at] == hashes if len(names) else np.zeros(len(hashes), bool)
+def _look_up(names: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key lies in sorted ``names``, and whether it does."""
+    at = np.minimum(np.searchsorted(names, keys), max(0, len(names) - 1))
+    return at, names[at] == keys if len(names) else np.zeros(len(keys), bool)
+
+
+def _seatings(most: int) -> np.ndarray:
+    """Logarithm of the weight of all ways to seat n customers of a dish at t tables, by n and t."""
+    ways = np.zeros((most + 1, most + 1))
+    ways[0, 0] = 1.0
+    for n in range(most):
+        ways[n + 1] = np.maximum(n - DISCOUNT * np.arange(most + 1), 0) * ways[n]
+        ways[n + 1, 1:] += ways[n, :-1]
+    with np.errstate(divide="ignore"):
+        return np.log(ways)
 
 
-def _seat(counts: np.ndarray, chance: np.ndarray, tables_in_restaurant: np.ndarray, draw: np.random.Generator) -> np.ndarray:
-    """Draw the tables at which each dish's customers sit, given the other dishes' tables.
+_WAYS = _seatings(EXACT_CUSTOMERS)
 
-    Customers come in groups that double in size; within one, each opens a table with equal chance.
+
+def _seat(counts: np.ndarray, chance: np.ndarray, others: np.ndarray, draw: np.random.Generator) -> np.ndarray:
+    """Draw the number of tables of each dish's customers, given the other dishes' tables in its restaurant.
+
+    Customers beyond the first ``EXACT_CUSTOMERS`` follow in groups that grow with those seated; within one,
+    each opens a table with equal chance.
     """
     tables = np.minimum(counts, 1)
-    seated = tables.copy()
-    left = np.flatnonzero(seated < counts)
+    several = np.flatnonzero(counts > 1)
+    first = np.minimum(counts[several], EXACT_CUSTOMERS)
+    for n in np.unique(first):
+        at = several[first == n]
+        opening = np.log((STRENGTH + DISCOUNT * (others[at, None] + np.arange(n))) * chance[at, None])
+        weight = _WAYS[n, 1 : n + 1] + np.cumsum(opening, axis=1)
+        tables[at] = 1 + np.argmax(weight + draw.gumbel(size=weight.shape), axis=1)
+    left, seated = np.flatnonzero(counts > EXACT_CUSTOMERS), np.minimum(counts, EXACT_CUSTOMERS)
     while len(left):
         now, taken = seated[left], tables[left]
-        group = np.minimum(counts[left] - now, np.maximum(1, now // 2))
-        opening = (STRENGTH + DISCOUNT * (tables_in_restaurant[left] + taken)) * chance[left]
-        joining = np.maximum(now - DISCOUNT * taken, 1e-12)
-        tables[left] = taken + draw.binomial(group, opening / (opening + joining))
+        group = np.minimum(counts[left] - now, now // 2)
+        opening = (STRENGTH + DISCOUNT * (others[left] + taken)) * chance[left]
+        tables[left] = taken + draw.binomial(group, opening / (opening + now - DISCOUNT * taken))
         seated[left] = now + group
         left = left[seated[left] < counts[left]]
     return tables
 
 
 class Level(NamedTuple):
-    """Restaurants of one context length: their dishes' own chances, and the weight of their parents."""
+    """Letter restaurants of one context length: their dishes' own chances, and the weight of their parents."""
 
     cells: np.ndarray
     chances: np.ndarray
@@ -161,210 +136,242 @@ class Level(NamedTuple):
 
 
 def _parent(cells: np.ndarray, order: int) -> np.ndarray:
-    """The same signs in contexts of ``order`` signs."""
+    """The same letters in contexts of ``order`` letters."""
     return (cells >> 8 & ((1 << 6 * order) - 1)) << 8 | cells & 255
 
 
-def seat_levels(cells: np.ndarray, counts: np.ndarray, order: int, above: list[Level], seed: int = 3) -> tuple[list[Level], np.ndarray, np.ndarray]:
-    """The levels from contexts of ``order`` signs down to those that ``above`` has, from counts by context * 256 + sign.
-
-    Also returns the dishes of the shortest contexts seated here, and the tables that they take.
-    """
+def fit_letters(cells: np.ndarray, counts: np.ndarray, order: int = ORDER, seed: int = 3) -> list[Level]:
+    """Letter restaurants, longest contexts first, from counts by context * 256 + letter."""
     draw = np.random.default_rng(seed)
     own, direct = _merge(cells, counts)
     names = [own]
-    for shorter in range(order - 1, len(above) - 1, -1):
+    for shorter in range(order - 1, -1, -1):
         names.append(np.unique(_parent(names[-1], shorter)))
-    last = len(names) - 1
     places = [np.unique(own >> 8, return_inverse=True) for own in names]
-    parents = [np.searchsorted(names[k + 1], _parent(names[k], order - k - 1)) for k in range(last)]
-    base = sign_chances(above, _parent(names[-1], max(0, len(above) - 1)), len(above) - 1)
+    parents = [np.searchsorted(names[k + 1], _parent(names[k], order - k - 1)) for k in range(order)]
     tables = [np.zeros(len(own), np.int64) for own in names]
     chances = [np.full(len(own), 1 / 256) for own in names]
     totals, weights = [np.zeros(len(own)) for own in names], [np.zeros(len(own)) for own, _ in places]
     for sweep in range(SWEEPS):
         customers, seated = direct, []
         for k, (contexts, at) in enumerate(places):
-            parent = chances[k + 1][parents[k]] if k < last else base
+            parent = chances[k + 1][parents[k]] if k < order else np.full(len(names[k]), 1 / 256)
             others = np.bincount(at, tables[k], len(contexts))[at] - tables[k]
             tables[k] = _seat(customers, parent, others, draw)
             seated.append(customers)
-            if k < last:
+            if k < order:
                 customers = np.bincount(parents[k], tables[k], len(names[k + 1])).astype(np.int64)
-        shares = np.zeros(len(base))
-        for k in range(last, -1, -1):
+        for k in range(order, -1, -1):
             contexts, at = places[k]
-            parent, share = (chances[k + 1][parents[k]], shares[parents[k]]) if k < last else (base, shares)
             size = STRENGTH + np.bincount(at, seated[k], len(contexts))
             weight = (STRENGTH + DISCOUNT * np.bincount(at, tables[k], len(contexts))) / size
+            parent = chances[k + 1][parents[k]] if k < order else 1 / 256
             dish = np.maximum(seated[k] - DISCOUNT * tables[k], 0) / size[at]
-            chances[k], shares = dish + weight[at] * parent, dish + weight[at] * share
+            chances[k] = dish + weight[at] * parent
             if sweep >= BURN_IN:
-                totals[k] += shares / (SWEEPS - BURN_IN)
+                totals[k] += dish / (SWEEPS - BURN_IN)
                 weights[k] += weight / (SWEEPS - BURN_IN)
-    levels = [Level(own, total, contexts, weight) for own, total, (contexts, _), weight in zip(names, totals, places, weights)]
-    return levels, names[-1], tables[-1]
+    return [Level(own, total, contexts, weight) for own, total, (contexts, _), weight in zip(names, totals, places, weights)]
 
 
-def fit_model(cells: np.ndarray, counts: np.ndarray, order: int = ORDER) -> list[Level]:
-    """All levels of the model, longest contexts first, from counts by context * 256 + sign."""
-    return seat_levels(cells, counts, order, [])[0]
-
-
-def level_chances(levels: list[Level], cells: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """What ``levels`` give to signs in contexts of ``order`` signs, and the weight of what lies above them."""
-    own, rest, found = np.zeros(len(cells)), np.ones(len(cells)), np.zeros(len(cells), bool)
-    for k, level in enumerate(levels):
-        here = _parent(cells, order - k)
+def letter_chances(letters: list[Level], cells: np.ndarray) -> np.ndarray:
+    """Probability of letters in the longest contexts."""
+    out, rest = np.zeros(len(cells)), np.ones(len(cells))
+    for k, level in enumerate(letters):
+        here = _parent(cells, len(letters) - 1 - k)
         at, known = _look_up(level.cells, here)
-        new = known & ~found
-        own[new] = rest[new] * level.chances[at[new]]
-        found |= known
+        out[known] += rest[known] * level.chances[at[known]]
         at, known = _look_up(level.contexts, here >> 8)
         rest[known] *= level.weights[at[known]]
-    return own, rest
-
-
-def sign_chances(model: list[Level], cells: np.ndarray, order: int) -> np.ndarray:
-    """Probability of signs in contexts of ``order`` signs; a sign new to a context is judged by the parent."""
-    own, rest = level_chances(model, cells, order)
-    return own + rest / 256
-
+    return out + rest / 256
+
+
+def _spell(part: TextSlice, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of words, each closed by a space, as context * 256 + letter, and the word of each."""
+    sizes = ends - starts + 1
+    word = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    signs = np.full(len(word), _SPACE, np.int64)
+    inside = place < sizes[word] - 1
+    signs[inside] = LOWER[part.data[(starts[word] + place)[inside]]]
+    classes = np.concatenate([np.zeros(ORDER, np.int64), _CLASS[signs]])
+    context = np.zeros(len(word), np.int64)
+    for back in range(ORDER):
+        context |= np.where(place > back, classes[ORDER - 1 - back : len(classes) - 1 - back], 0) << 6 * back
+    return context << 8 | signs, word
 
-def log_chances(model: list[Level], cells: np.ndarray) -> np.ndarray:
-    """Log10 probability of signs in the longest contexts."""
-    return np.log10(sign_chances(model, cells, ORDER))
 
+class Vocabulary(NamedTuple):
+    """Sorted hashes of the known words, and the training counts of the end sign, new words and known words."""
 
-def _distinct_signs(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct signs in context of a slice, which of them each sign is, and the text of each sign."""
-    cells, text = _signs(part)
-    names, at = np.unique(cells, return_inverse=True)
-    return names, at.astype(np.int32), text.astype(np.int32)
+    words: np.ndarray
+    counts: np.ndarray
 
 
-def _blocks_of(cells: np.ndarray, blocks: int) -> np.ndarray:
-    """The block that seats each sign in context, by the nearest signs."""
-    return (mix((cells >> 8 & ((1 << 6 * NEAR) - 1)).astype(np.uint64)) % np.uint64(blocks)).astype(np.int64)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _portions(batches):
+        hashes = np.concatenate([split_words(part, NOT_SPACE).hashes for part in text_slices(batch.column("text"))])
+        names, counts = np.unique(hashes, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
-def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+def _count_letters(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Letters in context of the words that the vocabulary lacks."""
+    for batch in _portions(batches):
+        for part in text_slices(batch.column("text")):
+            words = split_words(part, NOT_SPACE)
+            new = ~_look_up(known, words.hashes)[1]
+            cells, counts = np.unique(_spell(part, words.starts[new], words.ends[new])[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts)], ["cell", "n"])
 
 
-def _seat_blocks(texts: DataFrame, above: list[Level], blocks: int) -> DataFrame:
-    """Per portion and block, the chances of the portion's signs in context; a block's first row has the tables it sends up."""
+_CODED = (
+    "doc_id array<long>, training array<boolean>, n_words array<long>, spelled array<double>, ids array<short>, "
+    "rare_places array<int>, rare_words array<long>, rare_n array<long>"
+)
 
-    def send(group: pa.Table) -> pa.Table:
-        training, found = group.column("training").to_numpy(), []
-        for part in text_slices(group.column("text")):
-            names, at, text = _distinct_signs(part)
-            found.append((names, np.bincount(at, training[part.first : part.last][text], len(names))))
-        cells, counts = _merge(*(np.concatenate(x) for x in zip(*found)))
-        out = pa.Table.from_batches([_by_block(_blocks_of(cells, blocks), blocks, {"cells": cells, "n": counts})])
-        return out.append_column("portion", pa.array(np.full(blocks, group["portion"][0].as_py())))
 
-    def seat(group: pa.Table) -> pa.Table:
-        cells, counts = _values(group, "cells", "n")
-        names, at = np.unique(cells, return_inverse=True)
-        n = np.bincount(at, counts, len(names)).astype(np.int64)
-        levels, dishes, tables = seat_levels(names[n > 0], n[n > 0], ORDER, above, group["block"][0].as_py())
-        own, rest = (x.astype(np.float32)[at] for x in level_chances(levels, names, ORDER))
-        bounds = np.concatenate([[0], np.cumsum(group["cells"].combine_chunks().value_lengths().to_numpy())])
-        up, n_up = _merge(_parent(dishes, NEAR - 1), tables)
-        first = np.minimum(np.arange(len(group) + 1), 1) * len(up)
-        return pa.table({
-            "portion": group["portion"], "block": group["block"], "own": _lists(own, bounds), "rest": _lists(rest, bounds),
-            "up": _lists(up, first), "n_up": _lists(n_up, first),
-        })
-
-    sent = texts.select("portion", "training", "text").groupBy("portion").applyInArrow(send, "block int, cells array<long>, n array<long>, portion long")
-    kinds = "portion long, block int, own array<float>, rest array<float>, up array<long>, n_up array<long>"
-    return sent.groupBy("block").applyInArrow(seat, kinds).checkpoint()
-
-
-def _sent_up(seated: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Tables that all blocks send up, summed by dish; the short contexts bound their number."""
-    pairs = seated.where(F.size("up") > 0).select(F.explode(F.arrays_zip("up", "n_up")).alias("x"))
-    table = pairs.groupBy("x.up").agg(F.sum("x.n_up").alias("n")).toArrow()
-    return table.column("up").to_numpy(), table.column("n").to_numpy()
-
-
-def _pack(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, blocks: int) -> Iterator[pa.RecordBatch]:
-    """Each document's distinct rarer words with their numbers, gathered by block of words.
-
-    Numbers are negative in documents that are not learned from.
-    """
+def _code(batches: Iterator[pa.RecordBatch], known: np.ndarray, letters: list[Level]) -> Iterator[pa.RecordBatch]:
+    """One row for each portion: its texts as word numbers, with the log10 chance of spelling their new words."""
     for batch in _portions(batches):
-        rows, training = batch.column("row").to_numpy(), batch.column("training").to_numpy(zero_copy_only=False)
         found = []
         for part in text_slices(batch.column("text")):
+            n = part.last - part.first
             words = split_words(part, NOT_SPACE)
-            text = np.repeat(np.arange(part.first, part.last), np.diff(words.bounds))
-            rare = ~_look_up(frequent, words.hashes)[1]
-            text, hashes = text[rare], words.hashes[rare]
-            order = np.argsort(hashes)
-            order = order[np.argsort(text[order], kind="stable")]
-            text, hashes = text[order], hashes[order]
+            sizes = np.diff(words.bounds)
+            at, old = _look_up(known, words.hashes)
+            new = np.flatnonzero(~old)
+            text = np.repeat(np.arange(n), sizes)[new]
+            cells, word = _spell(part, words.starts[new], words.ends[new])
+            names, which = np.unique(cells, return_inverse=True)
+            spelled = np.bincount(text[word], np.log10(letter_chances(letters, names))[which], n).astype(float)
+            order = np.lexsort((words.hashes[new], text))
+            text, hashes = text[order], words.hashes[new][order]
             firsts = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])])[: len(text)])
-            found.append((text[firsts], hashes[firsts], np.diff(np.concatenate([firsts, [len(text)]]))))
-        if not found:
-            continue
-        text, hashes, n = (np.concatenate(x) for x in zip(*found))
-        n = np.where(training[text], n, -n)
-        yield _by_block((hashes % np.uint64(blocks)).astype(np.int64), blocks, {"words": hashes.view(np.int64), "rows": rows[text], "n": n})
+            ids = np.where(old, at + _FIRST_WORD, _NEW).astype(np.uint16).view(np.int16)
+            found.append((sizes, spelled, ids, (text[firsts] + part.first).astype(np.int32), hashes[firsts].view(np.int64), np.diff(np.append(firsts, len(text)))))
+        columns = [batch.column("doc_id"), batch.column("training"), *(pa.array(np.concatenate(x)) for x in zip(*found))]
+        names = [field.split()[0] for field in _CODED.split(", ")]
+        yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in columns], names)
+
+
+def _pairs(ids: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word and end sign of a portion as preceding number * 2**16 + number, and the text of each."""
+    sizes = n_words + 1
+    numbers = np.full(int(sizes.sum()), _END, np.int64)
+    inside = np.ones(len(numbers), bool)
+    inside[np.cumsum(sizes) - 1] = False
+    numbers[inside] = ids.view(np.uint16)
+    return np.concatenate([[_END], numbers[:-1]]) << 16 | numbers, np.repeat(np.arange(len(sizes)), sizes)
 
 
-def _by_block(block: np.ndarray, blocks: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row for each block, with the columns' values as arrays."""
+def _parts(counts: np.ndarray) -> np.ndarray:
+    """Over how many parts each word's restaurant is dealt."""
+    return 1 + counts // PART_CUSTOMERS
+
+
+def _by_block(pairs: np.ndarray, counts: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts distinct pairs by the block that seats them, and the blocks in that order."""
+    before = pairs >> 16
+    part = mix(pairs.astype(np.uint64)) % _parts(counts)[before].astype(np.uint64)
+    block = (mix(before.astype(np.uint64) | part << np.uint64(16)) % np.uint64(blocks)).astype(np.int64)
     order = np.argsort(block, kind="stable")
-    bounds = pa.array(np.searchsorted(block[order], np.arange(blocks + 1)), pa.int32())
-    arrays = [pa.ListArray.from_arrays(bounds, pa.array(column[order])) for column in columns.values()]
-    return pa.RecordBatch.from_arrays([pa.array(np.arange(blocks), pa.int32()), *arrays], ["block", *columns])
-
-
-def _values(table: pa.Table, *names: str) -> list[np.ndarray]:
-    return [table.column(name).combine_chunks().flatten().to_numpy() for name in names]
-
-
-def _frequent_words(documents: DataFrame, n_documents: int) -> np.ndarray:
-    """Hashes of the words that a sample has in a hundredth of its documents or more."""
-    share = min(1.0, SAMPLE_ROWS / max(1, n_documents))
-    sample = documents.where(F.pmod("row", F.lit(1 << 24)) < int(share * (1 << 24))).select("text").toArrow()
-    if not len(sample):
-        return np.empty(0, np.uint64)
-    own = [
-        np.unique(words.hashes[a:b])
-        for part in text_slices(sample.column("text").combine_chunks())
-        for words in [split_words(part, NOT_SPACE)]
-        for a, b in zip(words.bounds[:-1], words.bounds[1:])
-    ]
-    names, n = np.unique(np.concatenate(own), return_counts=True)
-    return names[n >= max(3, len(sample) / 100)]
-
-
-def _score(texts: pa.Table, seated: pa.Table, above: list[Level], blocks: int, frequent: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """Model score of each text, its number of words, and the base's sums over its frequent words."""
-    parts = [(part, *_distinct_signs(part)) for part in text_slices(texts.column("text"))]
-    names = np.unique(np.concatenate([distinct for _, distinct, _, _ in parts]))
-    own, rest = np.empty((2, len(names)))
-    # The blocks' answers follow the order in which the signs were sent.
-    order = np.argsort(_blocks_of(names, blocks), kind="stable")
-    own[order], rest[order] = _values(seated.sort_by("block"), "own", "rest")
-    chances = np.log10(own + rest * sign_chances(above, _parent(names, NEAR - 1), NEAR - 1))
-    logs = np.log10(counts + 1.0)
-    found = []
-    for part, distinct, where, text in parts:
-        n = part.last - part.first
-        words = split_words(part, NOT_SPACE)
-        sizes = np.diff(words.bounds)
-        at, known = _look_up(frequent, words.hashes)
-        owner = np.repeat(np.arange(n), sizes)[known]
-        at = at[known]
-        score = np.bincount(text, chances[np.searchsorted(names, distinct)][where], n)
-        found.append((score, sizes, np.bincount(owner, logs[at], n).astype(float), np.bincount(owner, counts[at] > 0, n).astype(np.int64), sizes - np.bincount(owner, minlength=n)))
-    columns = dict(zip(("score", "n_words", "logs", "known", "n_rare"), (np.concatenate(x) for x in zip(*found))))
-    return pa.table({name: texts[name] for name in ("row", "doc_id", "training")} | columns)
+    return order, block[order]
+
+
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+
+
+def _values(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+
+def _send(batches: Iterator[pa.RecordBatch], counts: np.ndarray, blocks: int) -> Iterator[pa.RecordBatch]:
+    """Distinct pairs of each portion with their training counts: one row for each block that has any."""
+    for batch in batches:
+        for i in range(len(batch)):
+            row = pa.Table.from_batches([batch.slice(i, 1)])
+            pairs, text = _pairs(_values(row["ids"]), _values(row["n_words"]))
+            names, at = np.unique(pairs, return_inverse=True)
+            n = np.bincount(at, _values(row["training"])[text], len(names)).astype(np.int32)
+            order, block = _by_block(names, counts, blocks)
+            present, firsts = np.unique(block, return_index=True)
+            bounds = np.append(firsts, len(block))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(present), pa.array(np.full(len(present), row["portion"][0].as_py())),
+                 _lists(names[order].astype(np.uint32).view(np.int32), bounds), _lists(n[order], bounds)],
+                ["block", "portion", "pairs", "n"],
+            )
+
+
+def seat_pairs(pairs: np.ndarray, n: np.ndarray, counts: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Own chance of each distinct pair in its restaurant, and the mean number of tables that it takes."""
+    draw = np.random.default_rng(seed)
+    _, at = np.unique(pairs >> 16, return_inverse=True)
+    parent = (counts[pairs & 0xFFFF] + 1) / (counts.sum() + len(counts))
+    parts, size = _parts(counts)[pairs >> 16], STRENGTH + counts[pairs >> 16]
+    tables, own, taken = np.zeros(len(pairs), np.int64), np.zeros(len(pairs)), np.zeros(len(pairs))
+    for sweep in range(SWEEPS):
+        tables = _seat(n, parent, parts * np.bincount(at, tables)[at] - tables, draw)
+        if sweep >= BURN_IN:
+            own += np.maximum(n - DISCOUNT * tables, 0) / size / (SWEEPS - BURN_IN)
+            taken += tables / (SWEEPS - BURN_IN)
+    return own, taken
+
+
+def _seat_block(group: pa.Table, counts: np.ndarray) -> pa.Table:
+    """Chances of each portion's pairs; the first row also has the tables by word and, from 2**16 on, by context."""
+    names, at = np.unique(_values(group["pairs"]).view(np.uint32).astype(np.int64), return_inverse=True)
+    own, taken = seat_pairs(names, np.bincount(at, _values(group["n"]), len(names)).astype(np.int64), counts, group["block"][0].as_py())
+    sums = np.bincount(np.concatenate([names & 0xFFFF, (names >> 16) + (1 << 16)]), np.concatenate([taken, taken]))
+    up = np.flatnonzero(sums)
+    bounds = np.concatenate([[0], np.cumsum(group["pairs"].combine_chunks().value_lengths().to_numpy())])
+    first = np.minimum(np.arange(len(group) + 1), 1) * len(up)
+    return pa.table({
+        "portion": group["portion"], "block": group["block"], "own": _lists(own.astype(np.float32)[at], bounds),
+        "up": _lists(up, first), "tables": _lists(sums[up], first),
+    })
+
+
+def fit_parent(tables: np.ndarray, seed: int = 5) -> np.ndarray:
+    """Chance of each number in any context, from the tables that all restaurants send up."""
+    draw, customers = np.random.default_rng(seed), np.rint(tables).astype(np.int64)
+    even, own, chances = np.full(len(tables), 1 / len(tables)), np.zeros(len(tables), np.int64), np.zeros(len(tables))
+    for sweep in range(SWEEPS):
+        own = _seat(customers, even, own.sum() - own, draw)
+        if sweep >= BURN_IN:
+            chances += customers - DISCOUNT * own + (STRENGTH + DISCOUNT * own.sum()) * even
+    return chances / chances.sum()
+
+
+def _score(texts: pa.Table, seated: pa.Table, counts: np.ndarray, blocks: int, parent: np.ndarray, weights: np.ndarray) -> pa.Table:
+    """Model score of each text of a portion, and the base's sums over its end sign and known words."""
+    n_words = _values(texts["n_words"])
+    pairs, text = _pairs(_values(texts["ids"]), n_words)
+    names, at = np.unique(pairs, return_inverse=True)
+    chances = np.empty(len(names))
+    # The blocks' answers follow the order in which the pairs were sent.
+    chances[_by_block(names, counts, blocks)[0]] = _values(seated.sort_by("block")["own"])
+    logs = np.log10(chances + weights[names >> 16] * parent[names & 0xFFFF])
+    numbers, n = pairs & 0xFFFF, len(n_words)
+    seen = counts > 0
+    # New words get their own counts later.
+    base = np.log10(counts + 1.0)
+    base[_NEW], seen[_NEW] = 0, False
+    return pa.table({
+        "portion": pa.array(np.full(n, texts["portion"][0].as_py())), "place": pa.array(np.arange(n), pa.int32()),
+        "doc_id": texts["doc_id"].combine_chunks().flatten(), "training": texts["training"].combine_chunks().flatten(),
+        "n_tokens": n_words + 1, "score": np.bincount(text, logs[at], n) + _values(texts["spelled"]),
+        "logs": np.bincount(text, base[numbers], n), "known": np.bincount(text, seen[numbers], n).astype(np.int64),
+    })
+
+
+def _vocabulary(word_counts: DataFrame, n_words: int, n_texts: int) -> Vocabulary:
+    common = word_counts.where("n > 1").orderBy(F.desc("n"), "word").limit(VOCABULARY).toArrow()
+    words, n = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
+    order = np.argsort(words)
+    return Vocabulary(words[order], np.concatenate([[n_texts, n_words - n.sum()], n[order]]).astype(np.int64))
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
@@ -374,70 +381,55 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
-    n_documents, n_bytes = documents.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    portions = 1 + n_bytes // PORTION_BYTES
-    blocks = max(shuffle_partitions(spark), portions)
     texts = documents.select(
-        F.xxhash64("doc_id", "text").alias("row"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.coalesce(training, F.lit(True)).alias("training"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    ).withColumn("portion", F.pmod("row", F.lit(portions)))
-    frequent = _frequent_words(texts, n_documents)
-    counted = texts.where("training").select("text").mapInArrow(partial(_counts, frequent=frequent), "kind int, key long, n long")
-    table = counted.groupBy("kind", "key").agg(F.sum("n").alias("n")).toArrow()
-    kind, key, n = (table.column(name).to_numpy() for name in ("kind", "key", "n"))
-    seated = _seat_blocks(texts, fit_model(key[kind == 0], n[kind == 0], NEAR - 1), blocks)
-    above = fit_model(*_sent_up(seated), NEAR - 1)
-    counts, totals = np.zeros(len(frequent), np.int64), np.zeros(2, np.int64)
-    counts[key[kind == 1]], totals[key[kind == 2]] = n[kind == 1], n[kind == 2]
-    n_texts, train_tokens = int(totals[0]), int(totals.sum())
-
-    def count_block(group: pa.Table) -> pa.Table:
-        """Corpus counts of a block's words, summed for each document; a first row has their number."""
-        words, rows, n = _values(group, "words", "rows", "n")
-        names, which = np.unique(words, return_inverse=True)
-        corpus = np.bincount(which, np.maximum(n, 0), len(names)).astype(np.int64)
-        n = np.abs(n)
-        own, at = np.unique(rows, return_inverse=True)
-        sums = [np.bincount(at, n * np.log10(corpus[which] + 1.0), len(own)).astype(float), np.bincount(at, n * (corpus[which] > 0), len(own)).astype(np.int64), np.bincount(at, n, len(own)).astype(np.int64)]
-        out = pa.Table.from_batches([_by_block(own % blocks, blocks, dict(zip(("rows", "logs", "known", "n"), [own, *sums])))])
-        return out.append_column("distinct", pa.array([int((corpus > 0).sum())] + [0] * (blocks - 1)))
-
-    def sum_block(group: pa.Table) -> pa.Table:
-        rows, logs, known, n = _values(group, "rows", "logs", "known", "n")
-        own, at = np.unique(rows, return_inverse=True)
-        sums = [np.bincount(at, logs, len(own)).astype(float), np.bincount(at, known, len(own)).astype(np.int64), np.bincount(at, n, len(own)).astype(np.int64)]
-        distinct = int(group.column("distinct").to_numpy().sum())
-        return pa.table({
-            "row": pa.array([None, *own.tolist()], pa.int64()), "rare_logs": np.concatenate([[0.0], sums[0]]),
-            "rare_known": np.concatenate([[0], sums[1]]), "rare_n": np.concatenate([[distinct], sums[2]]),
-        })
-
-    packed = texts.mapInArrow(partial(_pack, frequent=frequent, blocks=blocks), "block int, words array<long>, rows array<long>, n array<long>")
-    summed = packed.groupBy("block").applyInArrow(count_block, "block int, rows array<long>, logs array<double>, known array<long>, n array<long>, distinct long")
-    rare = summed.groupBy("block").applyInArrow(sum_block, "row long, rare_logs double, rare_known long, rare_n long").checkpoint()
-    rare_distinct = rare.where("row is null").agg(F.coalesce(F.sum("rare_n"), F.lit(0))).first()[0]
-    distinct = rare_distinct + int((counts > 0).sum()) + (n_texts > 0)
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(training, F.lit(True)).alias("training"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    n_bytes, n_texts = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if("training")).first()
+    blocks = max(shuffle_partitions(spark), 1 + n_bytes // PORTION_BYTES)
+    learned = texts.where("training").select("text")
+    word_counts = learned.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    n_words, distinct = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    known, counts = _vocabulary(word_counts, n_words, n_texts)
+    # Contexts of two letters bound the number of these rows.
+    spelled = learned.mapInArrow(partial(_count_letters, known=known), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    letters = fit_letters(spelled["cell"].to_numpy(), spelled["n"].to_numpy())
+
+    coded = texts.mapInArrow(partial(_code, known=known, letters=letters), _CODED)
+    coded = coded.withColumn("portion", F.monotonically_increasing_id()).checkpoint()
+    sent = coded.select("portion", "training", "n_words", "ids").mapInArrow(
+        partial(_send, counts=counts, blocks=blocks), "block long, portion long, pairs array<int>, n array<int>"
+    )
+
+    def seat(group: pa.Table) -> pa.Table:
+        return _seat_block(group, counts)
+
+    seated = sent.groupBy("block").applyInArrow(seat, "portion long, block long, own array<float>, up array<long>, tables array<double>").checkpoint()
+    # One row for each word and each context of the vocabulary.
+    sums = seated.select(F.explode(F.arrays_zip("up", "tables")).alias("x")).groupBy("x.up").agg(F.sum("x.tables").alias("n")).toArrow()
+    tables = np.zeros(2 << 16)
+    tables[sums["up"].to_numpy()] = sums["n"].to_numpy()
+    parent = fit_parent(tables[: len(counts)])
+    weights = (STRENGTH + DISCOUNT * tables[1 << 16 :][: len(counts)]) / (STRENGTH + counts)
 
     def score(group: pa.Table, chances: pa.Table) -> pa.Table:
-        return _score(group, chances, above, blocks, frequent, counts)
+        return _score(group, chances, counts, blocks, parent, weights)
 
-    scored = texts.groupBy("portion").cogroup(seated.select("portion", "block", "own", "rest").groupBy("portion")).applyInArrow(
-        score, "row long, doc_id long, training boolean, score double, n_words long, logs double, known long, n_rare long"
+    scored = coded.drop("rare_places", "rare_words", "rare_n").groupBy("portion").cogroup(seated.select("portion", "block", "own").groupBy("portion")).applyInArrow(
+        score, "portion long, place int, doc_id long, training boolean, n_tokens long, score double, logs double, known long"
+    )
+    rare = coded.select("portion", F.explode(F.arrays_zip("rare_places", "rare_words", "rare_n")).alias("x"))
+    rare = rare.select("portion", F.col("x.rare_places").alias("place"), F.col("x.rare_words").alias("word"), F.col("x.rare_n").alias("times"))
+    rare = rare.join(word_counts, "word").groupBy("portion", "place").agg(
+        F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"), F.sum("times").alias("rare_known")
     )
-    joined = scored.join(rare.where("row is not null"), "row", "left")
-    # Rows that repeat both doc_id and text have all sent their rarer words.
-    part = F.when(F.col("rare_n") > 0, F.col("n_rare") / F.col("rare_n")).otherwise(0.0)
-    n_tokens = F.col("n_words") + 1
-    logs = F.col("logs") + F.coalesce(F.col("rare_logs") * part, F.lit(0.0)) + float(np.log10(n_texts + 1))
-    known = F.col("known") + F.coalesce(F.round(F.col("rare_known") * part), F.lit(0)) + int(n_texts > 0)
-    return joined.select(
+    train_tokens = n_words + n_texts
+    unit = float(np.log10(train_tokens + distinct + (n_texts > 0) + 1))
+    return scored.join(rare, ["portion", "place"], "left").select(
         "doc_id",
         "training",
-        n_tokens.alias("n_tokens"),
-        known.cast("long").alias("n_known"),
+        "n_tokens",
+        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (logs - n_tokens * float(np.log10(train_tokens + distinct + 1))).alias("base_score"),
+        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * unit).alias("base_score"),
         "score",
     )

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shelfcast.llm import language_model
-from shelfcast.llm.language_model import fit_model, log_chances, score_texts
+from shelfcast.llm.language_model import fit_letters, fit_parent, letter_chances, score_texts, seat_pairs
 
 
 def tokens(text):
@@ -49,24 +49,97 @@ def test_empty_table_and_nothing_to_learn_from(spark):
     assert score_texts(table.limit(0), F.lit(True)).count() == 0
 
 
-def test_each_context_is_a_distribution():
+def test_each_letter_context_is_a_distribution():
     draw = np.random.default_rng(4)
-    cells = np.unique(draw.integers(0, 2**30, 3000) << 8 | draw.integers(97, 110, 3000))
-    model = fit_model(cells, draw.integers(1, 10**7, len(cells)))
+    cells = np.unique(draw.integers(0, 2**12, 3000) << 8 | draw.integers(97, 110, 3000))
+    letters = fit_letters(cells, draw.integers(1, 10**7, len(cells)))
     for context in [*(cells[:40] >> 8).tolist(), 5, 0]:
-        assert abs((10.0 ** log_chances(model, context * 256 + np.arange(256))).sum() - 1) < 1e-3
-    often = log_chances(fit_model(np.array([97, 98]), np.array([900_000, 100_000])), np.array([97]))
-    assert abs(10 ** often[0] - 0.9) < 0.01
-
-
-def test_a_rare_sign_counts_the_same_in_any_corpus():
-    rare, common = 0x123456 << 8 | 97, 0x654321 << 8 | 98
-    for others in (100, 10**6, 10**10):
-        model = fit_model(np.array([rare, common]), np.array([20, others]))
-        assert 10 ** log_chances(model, np.array([rare]))[0] > 0.9
-
-
-def test_portions_and_blocks_do_not_change_scores(spark, monkeypatch):
+        assert abs(letter_chances(letters, context * 256 + np.arange(256)).sum() - 1) < 1e-3
+    often = letter_chances(fit_letters(np.array([97, 98]), np.array([900_000, 100_000])), np.array([97]))
+    assert abs(often[0] - 0.9) < 0.01
+
+
+def plain_chances(pairs, size, draw, sweeps=300, burn_in=100):
+    """Chance of each word after each word, seating one customer after another at single tables."""
+    d, s = language_model.DISCOUNT, language_model.STRENGTH
+    inner, outer = {}, {}  # tables by context and dish, each a list of customers
+
+    def leave(tables, at):
+        tables[at] -= 1
+        if not tables[at]:
+            del tables[at]
+            return True
+
+    def chance_outer(w):
+        total, own = sum(sum(t) for t in outer.values()), outer.get(w, [])
+        return (sum(own) - d * len(own) + (s + d * sum(map(len, outer.values()))) / size) / (s + total)
+
+    def chance(u, w):
+        own, here = inner.get((u, w), []), [t for (v, _), t in inner.items() if v == u]
+        return (sum(own) - d * len(own) + (s + d * sum(map(len, here))) * chance_outer(w)) / (s + sum(map(sum, here)))
+
+    def sit(tables, opening):
+        where = draw.choices(range(len(tables) + 1), [t - d for t in tables] + [opening])[0]
+        if where < len(tables):
+            tables[where] += 1
+            return False
+        tables.append(1)
+        return True
+
+    def enter(u, w):
+        here = sum(len(t) for (v, _), t in inner.items() if v == u)
+        if sit(inner.setdefault((u, w), []), (s + d * here) * chance_outer(w)):
+            sit(outer.setdefault(w, []), (s + d * sum(map(len, outer.values()))) / size)
+
+    for u, w in pairs:
+        enter(u, w)
+    mean = np.zeros((size, size))
+    for sweep in range(sweeps):
+        for u, w in pairs:
+            tables = inner[u, w]
+            if leave(tables, draw.choices(range(len(tables)), tables)[0]):
+                leave(outer[w], draw.choices(range(len(outer[w])), outer[w])[0])
+            enter(u, w)
+        if sweep >= burn_in:
+            mean += [[chance(u, w) for w in range(size)] for u in range(size)]
+    return mean / (sweeps - burn_in)
+
+
+def test_word_chances_match_seating_customers_one_by_one():
+    draw = random.Random(2)
+    chain = [0]
+    for _ in range(150):
+        chain.append((chain[-1] * 2 + draw.choice([0, 0, 0, 1, 1, 3])) % 6)
+    chain.append(0)
+    pairs = list(zip(chain, chain[1:]))
+    cells, n = np.unique([u << 16 | w for u, w in pairs], return_counts=True)
+    counts = np.bincount(chain[:-1], minlength=6)
+    own, taken = seat_pairs(cells, n, counts, 1)
+    parent = fit_parent(np.bincount(cells & 0xFFFF, taken, 6))
+    weights = (language_model.STRENGTH + language_model.DISCOUNT * np.bincount(cells >> 16, taken, 6)) / (language_model.STRENGTH + counts)
+    found = weights[:, None] * parent
+    found[cells >> 16, cells & 0xFFFF] += own
+    assert np.allclose(found.sum(axis=1), 1)
+    assert np.abs(found - plain_chances(pairs, 6, draw)).max() < 0.04
+
+
+def test_word_order_matters(spark):
+    draw = random.Random(5)
+    names = [f"w{i}" for i in range(40)]
+    rows = []
+    for i in range(200):
+        at, text = draw.randrange(40), []
+        for _ in range(60):
+            at = (3 * at + draw.randrange(3)) % 40
+            text.append(names[at])
+        rows.append((i, " ".join(text)))
+        rows.append((1000 + i, " ".join(draw.sample(text, len(text)))))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {row.doc_id: row.score for row in score_texts(table, F.expr("doc_id < 150")).collect()}
+    assert all(scores[i] > scores[1000 + i] + 20 for i in range(150, 200))
+
+
+def test_portions_and_parts_hardly_change_scores(spark, monkeypatch):
     table = spark.createDataFrame(make_documents(), "doc_id long, text string").where("doc_id < 300 and doc_id != 10")
     scores = lambda: {row.doc_id: row.score for row in score_texts(table, F.col("doc_id") % 7 != 2).collect()}
     whole = scores()
