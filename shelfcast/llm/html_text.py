@@ -8,7 +8,8 @@ zero, and nothing below a dropped node stays, so no choice contradicts another.
 Text blocks end where a block element starts or ends. Character references are decoded, white space
 inside a block becomes one space, and blocks are joined by a line break. Unclosed and stray tags are
 read as browsers do in the common cases: a head ends where something else than its own elements starts,
-and a page without a body has one all the same. A null or empty page has an empty text. Every row is handled
+an unclosed button or list of options ends with the block around it, and a page without a body has one all
+the same. A null or empty page has an empty text. Every row is handled
 by itself; other columns are ignored.
 """
 
@@ -37,7 +38,7 @@ BLOCKS = (
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul"
 ).split()
-UNSEEN = "button canvas head iframe input noscript object option script select style svg template textarea title".split()
+UNSEEN = "button canvas datalist head iframe input noscript object option script select style svg template textarea title".split()
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title noscript iframe template".split())
 #: Elements that leave a head open.
@@ -58,7 +59,9 @@ _KINDS = {name: i + 1 for i, names in enumerate((
 )) for name in names.split()}
 FEATURES = 16
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|</([a-zA-Z][^\s>]*)[^>]*>|<[!?][^>]*>", re.S)
+#: Quotes enclose a value only straight after its equals sign.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*+)?+)*+"""
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>|</([a-zA-Z][^\s>]*)[^>]*>|<[!?][^>]*>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _BLOCKS, _UNSEEN = frozenset(BLOCKS), frozenset(UNSEEN)
 
@@ -79,6 +82,7 @@ def parse_page(source: str) -> Page:
     open_tags: list[tuple[str, int]] = [("", 0)]  # tag, node
     pieces: list[str] = []
     link, links, unseen, at, end = 0, 0, "", 0, len(source)
+    hidden: list[str] = []  # open tags within an unseen element
 
     def flush() -> None:
         nonlocal links
@@ -105,14 +109,18 @@ def parse_page(source: str) -> Page:
             tag = start.lower()
             if unseen == "head" and tag not in IN_HEAD:
                 unseen = ""
-            if unseen and not (unseen == "head" and tag in RAW):
+            closed = tag in VOID or attributes.endswith("/")
+            if unseen and (tag not in RAW or closed):
+                if tag in _BLOCKS and tag not in VOID or tag == unseen in ("object", "svg") and not closed:
+                    hidden.append(tag)
                 continue
             if tag in RAW:
                 found = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
                 at = found.end() if found else end
             elif tag in _UNSEEN:
-                if tag not in VOID and not attributes.endswith("/"):
+                if not closed:
                     unseen = tag
+                    hidden.clear()
             elif tag in _BLOCKS:
                 flush()
                 for depth in range(len(open_tags) - 1, 0, -1):
@@ -137,10 +145,16 @@ def parse_page(source: str) -> Page:
                     link = 0
             elif tag == "a":
                 link = 1
-            elif tag in VOID:
+            elif tag == "br":
                 pieces.append(" ")
         elif close:
             tag = close.lower()
+            if unseen and tag in hidden:
+                while hidden.pop() != tag:
+                    pass
+                continue
+            if unseen and tag != "p" and unseen != "head" and any(name == tag for name, _ in open_tags):
+                unseen = ""
             if unseen:
                 unseen = "" if tag == unseen else unseen
             elif tag == "a":

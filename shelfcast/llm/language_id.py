@@ -58,7 +58,10 @@ def _trigrams(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     one, two, three, four = (data[at + k] for k in range(4))
     code = np.where(one < 0x80, one, np.where(one < 0xE0, (one & 31) << 6 | two & 63, (one & 15) << 12 | (two & 63) << 6 | three & 63))
     code = np.where(one >= 0xF0, (one & 7) << 18 | (two & 63) << 12 | (three & 63) << 6 | four & 63, code)
-    letters = np.where(code < _TABLED, _letter_numbers()[np.minimum(code, _TABLED - 1)], 27).astype(np.int64)
+    letters = _letter_numbers()[np.minimum(code, _TABLED - 1)].astype(np.int64)
+    if (rare := code >= _TABLED).any():
+        names, which = np.unique(code[rare], return_inverse=True)
+        letters[rare] = np.array([27 * chr(name).isalpha() for name in names])[which]
     text = np.searchsorted(part.offsets, at, "right") - 1
     before = np.concatenate([[0], letters[:-1]])
     starts = np.concatenate([[True], text[1:] != text[:-1]])[: len(text)]

@@ -27,10 +27,11 @@ def test_tells_languages_apart(spark):
     found = {row.doc_id: row for row in identify_languages(table, model).collect()}
     assert all(found[i].lang_pred == language for i, _, language in rows if language)
 
-    odd = [(1, None), (2, ""), (3, "123 ?!"), (4, "THE CHILDREN " * 9000), (None, "die Kinder"), (6, "the"), (7, "𝒳𝒴")]
+    odd = [(1, None), (2, ""), (3, "123 ?!"), (4, "THE CHILDREN " * 9000), (None, "die Kinder"), (6, "the"), (7, "𝒳𝒴"), (8, "\U0001f3f4\U000e0067\U000e0062\U000e007f"), (9, "𠀀𠀁")]
     got = identify_languages(spark.createDataFrame(odd, "doc_id long, text string"), model).collect()
     assert [row.lang_pred for row in got[:6]] == ["und", "und", "und", "en", "de", "en"]
-    assert got[6].lang_pred in SENTENCES and all(0 <= row.score <= 1 for row in got)
+    assert got[7].lang_pred == "und"  # a flag, spelled with signs that are no letters
+    assert got[6].lang_pred in SENTENCES and got[8].lang_pred in SENTENCES and all(0 <= row.score <= 1 for row in got)
     nothing = fit_languages(table.limit(0), F.lit(True))
     assert {row.lang_pred for row in identify_languages(table, nothing).collect()} == {"und"}
 
