@@ -16,7 +16,7 @@ from shelfcast.operators import (
     accuracy, conformed, demand, features, forecast_feed, lifecycle, modeling, pricing, promotions, quality,
     replenishment, reports, stockouts, store_history,
 )
-from shelfcast.plans import forecast_run, views
+from shelfcast.plans import forecast_run, global_forecast, views
 from shelfcast.session import new_run_dir, shuffle_partitions, warehouse_dir
 from shelfcast.sources import files, jdbc, merge
 from shelfcast.sources import sales as sales_src
@@ -281,6 +281,11 @@ def recursive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_run.run_recursive_backtest(spark, series_partitioned_daily(spark, data_dir))
 
 
+def global_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of one model for all series, trained without each series' last 14 complete rows."""
+    return global_forecast.run_global_model(holdout_split(spark, data_dir), new_run_dir(spark, "global_demand_model"))
+
+
 def sales_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export loaded sales as chronological headed CSV; returns the data read back."""
     target = new_run_dir(spark, "sales_csv_export")
