@@ -22,12 +22,12 @@ def _seasonal(n, rng):
 
 
 def _fit_many(x, y, seg, n_segments, **params):
-    """fit_many with each column's values ranked within each segment."""
+    """The models of fit_many with each column's values ranked within each segment."""
     ranks = np.zeros(x.shape, dtype=np.int64)
     for s in range(n_segments):
         for f in range(x.shape[1]):
             ranks[seg == s, f] = np.unique(x[seg == s, f], return_inverse=True)[1]
-    return boosting.fit_many(x, ranks, y, seg, n_segments, **params)
+    return boosting.fit_many(x, ranks, y, seg, n_segments, **params)[0]
 
 
 def _fitted(x, y, **params):
@@ -74,6 +74,17 @@ def test_batched_fit_equals_separate_fits_and_ignores_row_order():
         assert np.allclose(_fitted(xs[i], ys[i], n_trees=30), many.predict(xs[i], np.full(80, i)), atol=1e-9)
 
 
+def test_node_sums_are_exact_in_any_row_order():
+    draw = np.random.default_rng(18)
+    bins, node = np.stack([draw.integers(0, 40, 500), draw.integers(0, 5, 500), draw.integers(0, 3, 500)]), draw.integers(0, 4, 500)
+    weights = np.rint(draw.normal(0, 2**30, 500)) + 2.0**42
+    order = draw.permutation(500)
+    sums = boosting._Histograms(bins, np.array([40, 5, 3])).of(slice(None), node, weights, 4)
+    again = boosting._Histograms(bins[:, order], np.array([40, 5, 3])).of(slice(None), node[order], weights[order], 4)
+    expect = [[weights[(node == n) & (bins[f] <= b)].sum() for f, width in enumerate((40, 5, 3)) for b in range(width)] for n in range(4)]
+    assert np.array_equal(sums, again) and np.array_equal(sums, expect)
+
+
 def test_bins_keep_all_values_apart_that_they_can():
     draw = np.random.default_rng(6)
     x = np.column_stack([draw.permutation(boosting.BINS), draw.permutation(boosting.BINS)]).astype(float)
