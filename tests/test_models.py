@@ -85,6 +85,15 @@ def test_node_sums_are_exact_in_any_row_order():
     assert np.array_equal(sums, again) and np.array_equal(sums, expect)
 
 
+def test_training_gives_the_predictions_of_its_own_rows():
+    draw = np.random.default_rng(19)
+    x, seg = draw.normal(0, 1, (400, 4)), np.repeat([0, 1], 200)
+    y = x[:, 0] * 3 + draw.normal(0, 1, 400)
+    ranks = np.vstack([np.argsort(np.argsort(x[seg == s], axis=0), axis=0) for s in (0, 1)])
+    models, fitted = boosting.fit_many(x, ranks, y, seg, 2)
+    assert np.array_equal(fitted, models.predict(x, seg))
+
+
 def test_bins_keep_all_values_apart_that_they_can():
     draw = np.random.default_rng(6)
     x = np.column_stack([draw.permutation(boosting.BINS), draw.permutation(boosting.BINS)]).astype(float)
