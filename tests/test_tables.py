@@ -15,7 +15,7 @@ from shelfcast.sources import files
 from shelfcast.sources.merge import MergedSalesTable, latest_versions
 from shelfcast.sources.sales import SALES_SCHEMA, accepted_sales, load_sales
 from shelfcast.sources.snapshots import SnapshotTable
-from shelfcast.streaming.demand_state import maintain_demand_state
+from shelfcast.streaming.demand_state import DemandStateTable, maintain_demand_state
 from shelfcast.streaming.forecast_merge import maintain_current_forecast
 from shelfcast.streaming.sales_ingest import ingest_sales_stream
 
@@ -131,6 +131,14 @@ def test_streaming_anomalies_are_revised_by_late_rows(spark):
     assert s.daily().where("sale_date = '2025-01-03'").first().total_units == Decimal("50.00")
 
 
+def test_a_load_replayed_after_a_stop_is_not_added_twice(spark):
+    state = DemandStateTable(spark, tempfile.mkdtemp(prefix="stream-") + "/state")
+    rows = [raw_row(dt.date(2025, 1, 1), 10), raw_row(dt.date(2025, 1, 2), 7)]
+    daily = demand.daily_demand(accepted_sales(raw_frame(spark, rows)))
+    assert [state.add(daily, load) for load in ("a", "a", "b")] == [True, False, True]
+    assert [r.total_units for r in state.daily().orderBy("sale_date").collect()] == [Decimal("20.00"), Decimal("14.00")]
+
+
 def test_streamed_forecasts_equal_the_batch_merge(spark):
     base = tempfile.mkdtemp(prefix="stream-")
 
