@@ -73,11 +73,26 @@ def _with_embedding(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
     return joined.withColumn("embedding", F.coalesce("embedding", shared))
 
 
+def _products(rows: DataFrame, key: str) -> DataFrame:
+    """Sums over rows of the products that least squares of y on the array x needs: several partial sums for each ``key``."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            x, y = np.stack(batch["x"].to_list()), batch["y"].to_numpy()
+            of, keys = pd.factorize(batch[key], use_na_sentinel=False)
+            counts = np.bincount(of)
+            parts = np.split(np.argsort(of, kind="stable"), np.cumsum(counts)[:-1])
+            sums = [np.concatenate([(x[part].T @ x[part]).ravel(), y[part] @ x[part]]) for part in parts]
+            yield pd.DataFrame({key: keys, "sums": sums, "n": counts})
+
+    return rows.select(key, "x", "y").mapInPandas(add, f"{key} string, sums array<double>, n long")
+
+
 def _regress(rows: DataFrame, key: str) -> DataFrame:
     """Least squares of y on the array x for each ``key``, drawn towards the solution over all rows."""
-    products = F.flatten(F.transform("x", lambda a: F.transform("x", lambda b: a * b)))
-    terms = F.concat(products, F.transform("x", lambda a: a * F.col("y")))
-    sums = rows.groupBy(key).agg(Summarizer.sum(array_to_vector(terms)).alias("sums"), F.count("*").alias("n")).checkpoint()
+    sums = _products(rows, key).groupBy(key).agg(Summarizer.sum(array_to_vector("sums")).alias("sums"), F.sum("n").alias("n")).checkpoint()
     total, n = sums.agg(Summarizer.sum(F.col("sums")), F.sum("n")).first()
     total = total.toArray()
     size = int((len(total) + 0.25) ** 0.5)

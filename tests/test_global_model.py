@@ -8,7 +8,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from shelfcast.operators.features import FEATURES
-from shelfcast.operators.global_model import DemandModel, fit_demand_model, predict_demand
+from shelfcast.operators.global_model import DemandModel, _products, fit_demand_model, predict_demand
 from shelfcast.plans import jobs
 from shelfcast.plans.global_forecast import run_global_model
 from shelfcast.session import new_run_dir
@@ -55,6 +55,13 @@ def test_learns_products_and_stores_and_can_be_loaded(spark, tmp_path):
     assert unknown.count() == 30 and unknown.where("predicted is null or predicted <= 0").count() == 0
 
 
+def test_sums_of_products_are_added_up_within_each_task(spark):
+    rows = [("a", [1.0, 2.0], 3.0), (None, [1.0, 1.0], 1.0), ("a", [2.0, 0.0], 1.0), (None, [0.0, 3.0], 2.0)]
+    found = _products(spark.createDataFrame(rows, "k string, x array<double>, y double").coalesce(1), "k").collect()
+    assert {row.k: (row.sums, row.n) for row in found} == {"a": ([5, 2, 2, 4, 5, 6], 2), None: ([1, 1, 1, 10, 1, 7], 2)}
+    assert len(found) == 2
+
+
 def test_nothing_to_train_on(spark):
     rows = _rows(spark, [(1, 1)])
     assert {row.predicted for row in predict_demand(rows, fit_demand_model(rows.limit(0))).collect()} == {0.0}
