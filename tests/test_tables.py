@@ -99,6 +99,14 @@ def test_csv_round_trip_is_exact(spark):
     assert _as_set(back) == _as_set(sales)
 
 
+def test_csv_files_stay_small_and_in_order(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "export")
+    files.csv_sink(spark.range(25).coalesce(1), out, ["id"], file_rows=10)
+    parts = sorted(name for name in os.listdir(out) if name.endswith(".csv"))
+    ids = [[int(line) for line in open(os.path.join(out, name)).read().split()[1:]] for name in parts]
+    assert max(map(len, ids)) <= 10 and sum(ids, []) == list(range(25))
+
+
 def _land(spark, rows, folder):
     raw_frame(spark, rows).coalesce(1).write.mode("append").parquet(folder)
 
