@@ -23,6 +23,12 @@ def test_series_pipeline_shuffles_the_feed_once(spark):
     assert plan.count("MapInPandas") == 1
 
 
+def test_daily_demand_places_rows_by_series_before_summing_them(spark):
+    plan = _plan(jobs.daily_demand(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_no_python_outside_the_model_step(spark):
     folder = data_dir("sf0.001")
     for job in (jobs.demand_anomalies, jobs.feature_table, jobs.reorder_recommendations, jobs.kpi_labels,
