@@ -11,18 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.session import warehouse_dir
+from shelfcast.session import shuffle_partitions, warehouse_dir
 from shelfcast.sources.sales import NAMESPACE, ensure_namespace
 
 VIEW_NAMES = ("vw_daily_demand", "vw_weekly_demand", "vw_product_velocity_30d", "vw_demand_anomalies")
 
-# Spark SQL of each view, over the sales table ``{ns}.sales``.
+# Spark SQL of each view, over the sales table ``{ns}.sales``; ``{tasks}`` is the number of tasks that series are dealt to.
 VIEW_SQL = {
+    # Nearly every sale is a group of its own. Placed by series first, a task holds the groups of its series only, not
+    # those of a whole file.
     "vw_daily_demand": """
 SELECT sale_date, store_id, product_id, product_name, category,
        SUM(units_sold) AS total_units, SUM(revenue_inr) AS total_revenue,
        MAX(CAST(on_promotion AS INT)) AS had_promotion, MAX(CAST(stockout_flag AS INT)) AS had_stockout
-FROM {ns}.sales
+FROM (SELECT /*+ REPARTITION({tasks}, store_id, product_id) */ * FROM {ns}.sales)
 GROUP BY sale_date, store_id, product_id, product_name, category
 """,
     "vw_weekly_demand": """
@@ -72,8 +74,9 @@ WHERE total_units IS NOT NULL AND n > 0
 def publish_demand_views(spark: SparkSession, namespace: str = NAMESPACE) -> list[str]:
     """Create or replace the four views in ``namespace`` and as session views."""
     ensure_namespace(spark, warehouse_dir(spark), namespace)
+    tasks = shuffle_partitions(spark)
     for name in VIEW_NAMES:
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {VIEW_SQL[name].format(ns=namespace)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {VIEW_SQL[name].format(ns=namespace, tasks=tasks)}")
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {namespace}.{name}")
     return [f"{namespace}.{n}" for n in VIEW_NAMES]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from conftest import data_dir
 from shelfcast.operators import modeling
-from shelfcast.plans import jobs
+from shelfcast.plans import jobs, views
 
 
 def _plan(df) -> str:
@@ -29,6 +29,16 @@ def test_daily_demand_places_rows_by_series_before_summing_them(spark):
     assert "Aggregate" not in plan[plan.index("Exchange"):]
 
 
+def test_daily_view_places_rows_by_series_before_summing_them(spark):
+    jobs.sales_load(spark, data_dir("sf0.001"))
+    views.publish_demand_views(spark)
+    plan = _plan(spark.table("vw_daily_demand").where("sale_date > '2024-06-01'"))
+    assert plan.count("Exchange") == 1
+    below = plan[plan.index("Exchange"):]
+    assert "Aggregate" not in below and "GreaterThan(sale_date,2024-06-01)" in below
+    assert _plan(spark.table("vw_demand_anomalies")).count("Exchange") == 1
+
+
 def test_no_python_outside_the_model_step(spark):
     folder = data_dir("sf0.001")
     for job in (jobs.demand_anomalies, jobs.feature_table, jobs.reorder_recommendations, jobs.kpi_labels,
