@@ -94,6 +94,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes of each span, which ignore the case of A to Z."""
+    size = 1 << max(20, int(len(data)).bit_length())
+    power, inverse = _powers(size)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[LOWER[data]] * power[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def split_words(part: TextSlice, word_bytes: np.ndarray, longest: int | None = None) -> Words:
     """Words are the longest runs of ``word_bytes``; their hashes ignore the case of A to Z.
 
@@ -115,12 +124,7 @@ def split_words(part: TextSlice, word_bytes: np.ndarray, longest: int | None = N
         number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         starts = np.repeat(starts, pieces) + longest * number
         ends = np.minimum(starts + longest, np.repeat(ends, pieces))
-    size = 1 << max(20, int(len(data)).bit_length())
-    power, inverse = _powers(size)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[LOWER[data]] * power[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
+    return Words(starts, ends, hash_spans(data, starts, ends), np.searchsorted(starts, offsets))
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,8 @@
 """Find toxic passages as maximum-scoring segments and score documents by how rare such passages are.
 
-Each word gets the log-odds of occurring in toxic against clean documents, with a Dirichlet
-prior spread over words by their overall frequency, shrunk towards zero by its uncertainty. One scan
+Each word, and each start that words share, gets the log-odds of occurring in toxic against clean
+documents, with a Dirichlet prior spread over words by their overall frequency, shrunk towards zero by
+its uncertainty. A word counts by the stronger of the two, and less each time it is repeated. One scan
 of a document finds all its maximal segments. Segment scores of clean documents follow an extreme-
 value law; it turns a segment's score into the number of such segments that a clean document of that
 length would hold by chance. The evidence of all significant segments, calibrated on labelled
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.samples import labelled_texts
-from shelfcast.llm.text_arrays import LETTERS, release_memory, split_words, text_slices
+from shelfcast.llm.text_arrays import LETTERS, TextSlice, Words, hash_spans, release_memory, split_words, text_slices
 
 #: Labelled documents that the model is fitted on.
 TRAINING_ROWS = 8_000
@@ -31,6 +32,8 @@ TRAINING_ROWS = 8_000
 THRESHOLD = 0.7
 #: Bytes of a term. A word's first term is its stem; the rest of a long word, or of text without spaces, has terms too.
 TERM_BYTES = 6
+#: Bytes of the start of a term, which is a term as well: inflected words differ early, and each form alone is rare.
+START_BYTES = 4
 #: Documents' worth of the Dirichlet prior.
 PRIOR = 10.0
 #: Standard errors by which log-odds are shrunk.
@@ -69,14 +72,39 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(s, e, h - l) for s, e, h, l in zip(starts, ends, highs, lows)]
 
 
+def _starts(part: TextSlice, words: Words) -> np.ndarray:
+    """Hashes of the first bytes of each term."""
+    return hash_spans(part.data, words.starts, np.minimum(words.ends, words.starts + START_BYTES))
+
+
+def _weights_of(hashes: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weight of each hash, 0 for unknown terms."""
+    if not len(terms):
+        return np.zeros(len(hashes))
+    at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
+    return np.where(terms[at] == hashes, weights[at], 0.0)
+
+
+def _fade_repeats(odds: np.ndarray, words: Words) -> np.ndarray:
+    """Divide a toxic term's odds by how often the text has had it so far: repeating a word adds little evidence."""
+    telling = np.flatnonzero(odds > 0)
+    text, hashes = np.searchsorted(words.bounds, telling, "right"), words.hashes[telling]
+    order = np.lexsort((hashes, text))
+    text, hashes, telling = text[order], hashes[order], telling[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
+    place = np.arange(len(order))
+    odds[telling] /= place - np.maximum.accumulate(np.where(new, place, 0)) + 1
+    return odds
+
+
 def _segments(column: pa.Array, terms: np.ndarray, weights: np.ndarray):
     """Per text: its number of words, its segments, and where its words lie in its slice's bytes."""
     for part in text_slices(column):
         words = split_words(part, LETTERS, TERM_BYTES)
-        at = np.minimum(np.searchsorted(terms, words.hashes), max(0, len(terms) - 1))
-        scores = np.full(len(at), -WORD_COST)
-        if len(terms):
-            scores += np.where(terms[at] == words.hashes, weights[at], 0.0)
+        whole, start = (_weights_of(hashes, terms, weights) for hashes in (words.hashes, _starts(part, words)))
+        odds = np.where(np.abs(whole) >= np.abs(start), whole, start)
+        scores = _fade_repeats(odds, words) - WORD_COST
         rises = np.concatenate([[0], np.cumsum(scores > 0)])
         for i, (first, last) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
             found = maximal_segments(scores[first:last]) if rises[last] > rises[first] else []
@@ -88,8 +116,9 @@ def _log_odds(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarra
     terms, labels = [], []
     for part in text_slices(texts):
         words = split_words(part, LETTERS, TERM_BYTES)
+        hashes = np.stack([words.hashes, _starts(part, words)])
         for i, (first, last) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
-            own = np.unique(words.hashes[first:last])
+            own = np.unique(hashes[:, first:last])
             terms.append(own)
             labels.append(np.full(len(own), toxic[part.first + i]))
     names, which = np.unique(np.concatenate([np.empty(0, np.uint64), *terms]), return_inverse=True)
@@ -98,9 +127,10 @@ def _log_odds(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarra
     counts = np.stack([np.bincount(which[marks == k], minlength=len(names)) for k in (False, True)]).astype(float)
     prior = PRIOR * (counts.sum(axis=0) + 0.5) / (n.sum() + 1)
     with_word = counts + prior
-    odds = np.log(with_word) - np.log(n[:, None] + PRIOR - np.minimum(with_word, n[:, None] + PRIOR - 0.5))
+    without = n[:, None] + PRIOR - np.minimum(with_word, n[:, None] + PRIOR - 0.5)
+    odds = np.log(with_word) - np.log(without)
     delta = odds[1] - odds[0]
-    error = CAUTION * np.sqrt((1 / with_word).sum(axis=0))
+    error = CAUTION * np.sqrt((1 / with_word + 1 / without).sum(axis=0))
     shrunk = np.sign(delta) * np.maximum(0, np.abs(delta) - error)
     return names[shrunk != 0], shrunk[shrunk != 0]
 

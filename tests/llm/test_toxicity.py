@@ -81,6 +81,26 @@ def test_reads_text_without_spaces_and_words_to_their_ends(spark):
     assert sum((scores[i] >= 0.7) == bool(toxic) for i, _, toxic in rows[400:]) >= 0.95 * 200
 
 
+def test_knows_inflected_words_by_their_start_and_discounts_repeats(spark):
+    draw = random.Random(8)
+    ending = lambda: "".join(draw.choices("aeioulmnrst", k=5))
+    rows = []
+    for i in range(900):
+        # Made-up prose in which an invented insult takes many endings; some clean texts are one word over and over.
+        words = [draw.choice(["bel", "cor", "dun", "fir", "gam", "hos"]) + ending() for _ in range(100)]
+        if i % 4 == 0:
+            for at in draw.sample(range(30, 70), 4):
+                words[at] = "vrok" + ending()
+        elif i % 40 == 1:
+            words = [words[0]] * 300
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r.score for r in score_toxicity(table, fit_toxicity(table, table, F.col("doc_id") < 600)).collect()}
+    unseen = rows[600:]
+    assert all(scores[i] >= 0.7 for i, _, toxic in unseen if toxic)
+    assert all(scores[i] < 0.7 for i, _, toxic in unseen if not toxic)
+
+
 def test_fits_without_any_labels(spark):
     documents = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
