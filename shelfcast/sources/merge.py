@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.functions.expressions import utc_date
+from shelfcast.session import shuffle_partitions
 from shelfcast.sources.sales import RAW_SALES_SCHEMA, SALES_COLUMNS, SALES_SCHEMA, to_sales_rows, validate_sales
 from shelfcast.sources.snapshots import SnapshotTable
 
@@ -29,10 +30,16 @@ QUARANTINE_SCHEMA = T.StructType(RAW_SALES_SCHEMA.fields + [T.StructField("reaso
                                                             T.StructField("load_id", T.StringType())])
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """For each sale key, the distinct rows carrying its latest ``loaded_at``."""
-    latest = F.max("loaded_at").over(Window.partitionBy(*SALE_KEY))
-    return rows.withColumn("_latest", latest).where(F.col("loaded_at") == F.col("_latest")).drop("_latest").distinct()
+def latest_versions(rows: DataFrame, days: int = 1) -> DataFrame:
+    """For each sale key, the distinct rows carrying its latest ``loaded_at``, gathered by day.
+
+    Rows move once: to the task of their day or, if there are fewer ``days`` than tasks, of a slice of its keys.
+    """
+    slices = -(-shuffle_partitions(rows.sparkSession) // max(1, days))
+    rows = rows.withColumn("_slice", F.pmod(F.hash("store_id", "product_id"), F.lit(slices))).repartition("sale_date", "_slice")
+    latest = F.max("loaded_at").over(Window.partitionBy("_slice", *SALE_KEY))
+    rows = rows.withColumn("_latest", latest).where(F.col("loaded_at") == F.col("_latest"))
+    return rows.drop("_latest").distinct().drop("_slice")
 
 
 class MergedSalesTable:
@@ -57,7 +64,8 @@ class MergedSalesTable:
         self.rejected.replace(rejected, [load_id])
         accepted = to_sales_rows(validated)
         days = [str(r.sale_date) for r in accepted.select("sale_date").distinct().collect()]
-        self.sales.replace(latest_versions(self.sales.read(days).unionByName(accepted)), days, load_id)
+        rows = self.sales.read(days).unionByName(accepted)
+        self.sales.replace(latest_versions(rows, len(days)), days, load_id, gathered=True)
         validated.unpersist()
         return True
 

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 from helpers import raw_frame, raw_row
+from pyspark.sql import functions as F
 from shelfcast.operators import demand
 from shelfcast.operators.forecast_feed import FEED_COLUMNS, FORECAST_FEED_SCHEMA, current_forecast
 from shelfcast.sources import files
@@ -81,6 +82,32 @@ def test_a_merge_cut_off_leaves_the_table_and_can_be_repeated(spark, monkeypatch
     assert table.quarantine().count() == 1
 
 
+def _parts_by_task(monkeypatch, part, change):
+    """Which tasks hold rows of which parts when ``change`` writes a table, from where they are."""
+    written, replace = [], SnapshotTable.replace
+
+    def noted(self, rows, *args, **kwargs):
+        if self.part == part:
+            places = rows.select(part, F.spark_partition_id().alias("task")).distinct().collect()
+            written.append((kwargs.get("gathered", False), places))
+        replace(self, rows, *args, **kwargs)
+
+    monkeypatch.setattr(SnapshotTable, "replace", noted)
+    change()
+    gathered, places = written[-1]
+    assert gathered
+    return places
+
+
+def test_merged_days_are_written_from_the_tasks_that_compared_them(spark, monkeypatch):
+    first = dt.date(2025, 1, 1)
+    rows = [raw_row(str(first + dt.timedelta(days=d)), 1, product=f"P{p}", loaded=T0) for d in range(40) for p in range(5)]
+    table = MergedSalesTable(spark, tempfile.mkdtemp(prefix="merge-"))
+    places = _parts_by_task(monkeypatch, "sale_date", lambda: table.merge(raw_frame(spark, rows), "a"))
+    assert len(places) == 40
+    assert table.read().count() == 200
+
+
 def test_full_load_replaces_the_table(spark):
     base = tempfile.mkdtemp(prefix="load-")
     r1 = load_sales(spark, raw_frame(spark, _rows()), base, namespace="load_test")
