@@ -108,6 +108,14 @@ def test_merged_days_are_written_from_the_tasks_that_compared_them(spark, monkey
     assert table.read().count() == 200
 
 
+def test_streamed_demand_is_written_from_the_tasks_that_flagged_it(spark, monkeypatch):
+    rows = accepted_sales(raw_frame(spark, [raw_row("2025-01-01", 1, product=f"P{p}", loaded=T0) for p in range(300)]))
+    state = DemandStateTable(spark, tempfile.mkdtemp(prefix="stream-") + "/state")
+    places = _parts_by_task(monkeypatch, "bucket", lambda: state.add(demand.daily_demand(rows), "a"))
+    assert len({p.task for p in places}) == len(places)
+    assert state.read().count() == 300
+
+
 def test_full_load_replaces_the_table(spark):
     base = tempfile.mkdtemp(prefix="load-")
     r1 = load_sales(spark, raw_frame(spark, _rows()), base, namespace="load_test")
