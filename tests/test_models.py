@@ -85,6 +85,15 @@ def test_node_sums_are_exact_in_any_row_order():
     assert np.array_equal(sums, again) and np.array_equal(sums, expect)
 
 
+def test_only_the_smaller_side_of_a_split_is_added_up(monkeypatch):
+    draw = np.random.default_rng(20)
+    x, added = draw.normal(0, 1, (300, 3)), []
+    add = boosting._Histograms.of
+    monkeypatch.setattr(boosting._Histograms, "of", lambda self, rows, node, *rest: added.append(len(node)) or add(self, rows, node, *rest))
+    _fitted(x, np.exp(2 * x[:, 0]), n_trees=20)
+    assert len(added) == 60 and all(n <= 150 for i, n in enumerate(added) if i % 3)
+
+
 def test_training_gives_the_predictions_of_its_own_rows():
     draw = np.random.default_rng(19)
     x, seg = draw.normal(0, 1, (400, 4)), np.repeat([0, 1], 200)
