@@ -94,6 +94,20 @@ def test_only_the_smaller_side_of_a_split_is_added_up(monkeypatch):
     assert len(added) == 60 and all(n <= 150 for i, n in enumerate(added) if i % 3)
 
 
+def test_values_are_ranked_within_their_series():
+    draw = np.random.default_rng(21)
+    seg, values = np.repeat([0, 2, 3], [40, 1, 59]), draw.integers(-9, 9, 100) / 7
+    expect = np.concatenate([np.unique(values[seg == s], return_inverse=True)[1] for s in (0, 2, 3)])
+    assert np.array_equal(modeling._ranks(values, seg), expect)
+    assert len(modeling._ranks(values[:0], seg[:0])) == 0
+
+
+def test_series_are_sorted_for_their_features_and_for_training_only(spark, capsys):
+    daily = demand.daily_demand(sales_frame(spark, series("2024-01-01", [5.0] * 90)))
+    modeling.holdout_predictions(daily).explain()
+    assert capsys.readouterr().out.count("- Sort [") == 2
+
+
 def test_training_gives_the_predictions_of_its_own_rows():
     draw = np.random.default_rng(19)
     x, seg = draw.normal(0, 1, (400, 4)), np.repeat([0, 1], 200)
